@@ -30,11 +30,14 @@ def running_totals(
     descending: bool = True,
     buckets: int = DEFAULT_BUCKETS,
     suffix: str = "_cum",
+    tie_col: str | None = None,
 ) -> DataFrame:
     """Inclusive running sums of ``sum_cols`` along ``order_col`` within groups.
 
     ``df`` must hold one row per (group, order value) -- typically a histogram
-    of distinct scores -- so that ties never need a range frame.  With
+    of distinct scores -- so that ties never need a range frame; or, with
+    ``tie_col``, one row per (group, order value, tie value), ties being broken
+    by ``tie_col`` ascending.  With
     ``descending`` the sum at value v covers every value >= v, otherwise every
     value <= v.  Adds a column ``<name><suffix>`` per summed column.
 
@@ -67,9 +70,11 @@ def running_totals(
         *part,
         *[F.coalesce(F.sum(f"_tot_{c}").over(w_prev), F.lit(0)).alias(f"_off_{c}") for c in sum_cols],
     )
-    value_order = F.col(order_col).desc() if descending else F.col(order_col).asc()
+    value_order = [F.col(order_col).desc() if descending else F.col(order_col).asc()]
+    if tie_col:
+        value_order.append(F.col(tie_col).asc())
     w_in = (
-        Window.partitionBy(*part).orderBy(value_order)
+        Window.partitionBy(*part).orderBy(*value_order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     out = keyed.join(offsets, part, "inner")
