@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from flowsieve.functions.columns import neg_log_pvalue
 from flowsieve.operators.ordering import running_totals
+from flowsieve.workspace import materialize
 
 
 def calibration_table(
@@ -36,9 +37,9 @@ def calibration_table(
     w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
     ref_hist = reference.groupBy(*g, value).agg(F.sum(w).alias("_rc"))
     test_hist = test_values.select(*g, value).distinct().withColumn("_rc", F.lit(0).cast("long"))
-    merged = ref_hist.unionByName(test_hist).groupBy(*g, value).agg(F.sum("_rc").alias("_rc"))
+    merged = materialize(ref_hist.unionByName(test_hist).groupBy(*g, value).agg(F.sum("_rc").alias("_rc")))
     cum = running_totals(merged, value, ["_rc"], g, descending=True)
-    n_ref = ref_hist.groupBy(*g).agg(F.sum("_rc").alias("_nref"))
+    n_ref = merged.groupBy(*g).agg(F.sum("_rc").alias("_nref"))
     if g:
         cum = cum.join(n_ref, g, "left")
     else:
@@ -101,12 +102,14 @@ def score_fusion(run_scores: DataFrame, burst_run: int, embedding_run: int) -> D
     return b.join(e, "row_id").select("row_id", fuse(F.col("_b"), F.col("_e")).alias("fused"), "label")
 
 
-# DuckDB statements over ``run_scores`` for the two runs a test picks; the
-# placeholders {test_run}/{ref_run} and {burst_run}/{embedding_run} are filled in.
+# DuckDB statements over ``run_scores``: the lowest run calibrated against the
+# next one, and the first burst run fused with the first embedding run.
 PVALUE_CALIBRATE_SQL = """
 WITH rs AS (SELECT DISTINCT ON (run_id, row_id) * FROM run_scores),
-t AS (SELECT row_id, score FROM rs WHERE run_id = {test_run}),
-r AS (SELECT score FROM rs WHERE run_id = {ref_run})
+ids AS (SELECT run_id, row_number() OVER (ORDER BY run_id) AS r FROM (SELECT DISTINCT run_id FROM rs)),
+t AS (SELECT row_id, score FROM rs WHERE run_id = (SELECT run_id FROM ids WHERE r = 1)),
+r AS (SELECT score FROM rs WHERE run_id = (SELECT coalesce(max(run_id) FILTER (WHERE r = 2), max(run_id))
+                                            FROM ids WHERE r <= 2))
 SELECT row_id, score,
        0e0 - ln(((SELECT count(*) FROM r WHERE r.score >= t.score) + 1e0) / ((SELECT count(*) FROM r) + 1e0))
          AS calibrated
@@ -117,5 +120,6 @@ SCORE_FUSION_SQL = """
 WITH rs AS (SELECT DISTINCT ON (run_id, row_id) * FROM run_scores)
 SELECT b.row_id, b.score + e.score AS fused, b.label
 FROM rs b JOIN rs e ON b.row_id = e.row_id
-WHERE b.run_id = {burst_run} AND e.run_id = {embedding_run}
+WHERE b.run_id = (SELECT min(run_id) FROM rs WHERE method = 'burst')
+  AND e.run_id = (SELECT min(run_id) FROM rs WHERE method = 'embedding')
 """

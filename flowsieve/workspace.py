@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -29,3 +29,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder below the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/flowsieve/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and continue from the stored copy.
+
+    Used on reduced tables (histograms, per-tick scores) that several later
+    steps read: the plan downstream stays small, and a lost executor only
+    costs recomputing from the stored copy, not from the raw flows.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
