@@ -16,7 +16,8 @@ def setting_list(settings: DataFrame, name: str, alias: str, distinct: bool = Fa
     rows = settings.where(F.col("setting") == name).select(F.col("position"), F.col("value"))
     if distinct:
         rows = rows.groupBy("value").agg(F.min("position").alias("position"))
-    return rows.select(F.col("position").alias(f"{alias}_pos"), F.col("value").alias(alias))
+    # A handful of values: one partition, so chained products stay one task.
+    return rows.select(F.col("position").alias(f"{alias}_pos"), F.col("value").alias(alias)).coalesce(1)
 
 
 def parameter_grid(settings: DataFrame) -> DataFrame:
@@ -38,7 +39,8 @@ def parameter_grid(settings: DataFrame) -> DataFrame:
         F.lit("burst").alias("method"), "seed", "cut_off",
         *[F.lit(None).cast("double").alias(c) for c in ("embedding_dim", "temperature", "batch_size", "k_skmeans")],
     )
-    methods = settings.sparkSession.createDataFrame([(0, "embedding"), (1, "fused")], "_m int, method string")
+    methods = settings.sparkSession.createDataFrame([(0, "embedding"), (1, "fused")], "_m int, method string") \
+        .coalesce(1)
     model = (
         outer.crossJoin(dims).crossJoin(temps).crossJoin(sizes).crossJoin(methods).crossJoin(ks)
         .select(
