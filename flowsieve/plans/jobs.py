@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from flowsieve.functions.columns import edge_key, numeric_or_zero
 from flowsieve.operators import baseline as bl
@@ -24,10 +25,12 @@ from flowsieve.operators.grid import cutoff_shards, parameter_grid
 from flowsieve.operators.sampling import balanced_batches, stratified_split
 from flowsieve.operators.vectors import centres_frame, unit_vectors
 from flowsieve.plans import embedding as em
+from flowsieve.plans import encoding as enc
 from flowsieve.plans import evaluation as ev
 from flowsieve.plans.baseline import baseline_with_ids, prepare_baseline, sizes_by_cutoff
 from flowsieve.plans.detectors import burst_anomalies
 from flowsieve.plans.reports import grid_report_frames, load_grid_runs, publish_merged_runs
+from flowsieve.plans.training import EncoderSettings, encoder_frame, history_frame
 from flowsieve.sources import flows as fl
 from flowsieve.sources.reports import write_reports
 from flowsieve.workspace import scratch_dir
@@ -325,3 +328,90 @@ def parameter_grid_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cutoff_shard_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return cutoff_shards(_settings(spark, data_dir), 1)
+
+
+# Encoder, embeddings and fused detector ---------------------------------------------------------
+
+def _fit_netflow_encoder(spark: SparkSession, data_dir: str, settings: EncoderSettings | None = None,
+                         seed: int = DEFAULT_SEED):
+    flows = enc.scaled_flows(spark, data_dir, "unsw", 1.0)
+    return flows, enc.train_on_flows(flows, settings or EncoderSettings(), seed)
+
+
+def encoder_fit(spark: SparkSession, data_dir: str, settings: EncoderSettings | None = None) -> DataFrame:
+    """Train the encoder on the netflow baseline; publish and return its
+    parameters (name, shape, values), with the per-epoch history beside them."""
+    out = scratch_dir(spark, "encoder")
+    _, fit = _fit_netflow_encoder(spark, data_dir, settings)
+    history_frame(spark, fit).write.mode("overwrite").parquet(f"{out}/history")
+    encoder_frame(spark, fit).write.mode("overwrite").parquet(f"{out}/parameters")
+    return spark.read.parquet(f"{out}/parameters")
+
+
+def embed_flows(spark: SparkSession, data_dir: str, settings: EncoderSettings | None = None) -> DataFrame:
+    """Unit embeddings of every netflow flow from an encoder trained on its baseline:
+    (row_no, label, in_baseline, edge_id, embedding)."""
+    flows, fit = _fit_netflow_encoder(spark, data_dir, settings)
+    return enc.embedded_flows(flows, fit)
+
+
+def fused_anomalies(spark: SparkSession, data_dir: str, settings: EncoderSettings | None = None,
+                    k: int = DEFAULT_K) -> DataFrame:
+    """(row_no, burst_score, embedding_score, score): calibrated burst and
+    embedding scores of every netflow flow and their sum."""
+    flows, fit = _fit_netflow_encoder(spark, data_dir, settings)
+    fused = enc.fused_scores(spark, data_dir, enc.embedded_flows(flows, fit), [k], DEFAULT_SEED, "unsw", 1.0)
+    return fused.select("row_no", "burst_score", "embedding_score", "score")
+
+
+def fused_method_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics of the fused detector for every encoder setting and cluster count
+    of the grid, at the grid's first seed and first cut-off."""
+    settings = _settings(spark, data_dir)
+    seed = ev.grid_seeds(settings)[0]
+    cut_off = ev.grid_cut_offs(settings, in_order=True)[0]
+    runs = enc.detector_runs(spark, data_dir, seed, cut_off, enc.encoder_settings_grid(settings),
+                             ev.grid_ks(settings), "unsw", with_burst=False)
+    return runs.where(F.col("method") == "fused").select(
+        "embedding_dim", "temperature", "batch_size", "k", "auroc", "aupr", "threshold",
+        "accuracy", "precision", "recall", "f1", "percentile",
+    )
+
+
+def dense_run_order(table: DataFrame) -> DataFrame:
+    """Number runs in grid order.  The table has one row per run, so its size
+    is fixed by the grid's parameters, not by the data; one ordered window is fine."""
+    w = Window.orderBy("_block", F.col("method").desc(), F.col("embedding_dim").asc_nulls_first(),
+                       "temperature", "batch_size", F.col("k_skmeans").asc_nulls_first())
+    return table.withColumn("run_order", (F.row_number().over(w) - 1).cast("long")).drop("_block")
+
+
+def grid_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole grid over netflow: per seed and cut-off one burst run, and an
+    embedding and a fused run per encoder setting and k; publishes the runs
+    and writes the three reports.  Returns the run table."""
+    out = scratch_dir(spark, "grid-evaluation")
+    settings = _settings(spark, data_dir)
+    encoders = enc.encoder_settings_grid(settings)
+    ks = ev.grid_ks(settings)
+    order = 0
+    for seed in ev.grid_seeds(settings):
+        for cut_off in ev.grid_cut_offs(settings, in_order=True):
+            runs = enc.detector_runs(spark, data_dir, seed, cut_off, encoders, ks, "unsw")
+            runs = runs.withColumns({"seed": F.lit(seed).cast("long"), "_block": F.lit(order)})
+            runs.write.mode("append").parquet(f"{out}/runs")
+            order += 1
+    runs = spark.read.parquet(f"{out}/runs")
+    table = runs.select(
+        F.lit(0).cast("long").alias("experiment_id"), F.lit("unsw").alias("dataset"), F.lit(0).alias("shard"),
+        "seed", "method", "cut_off", "embedding_dim", "temperature", "batch_size",
+        F.col("k").alias("k_skmeans"), F.lit(None).cast("int").alias("k_odaes"),
+        F.col("auroc").alias("AUROC"), F.col("aupr").alias("AUPR"), F.col("accuracy").alias("ACC"),
+        F.col("precision").alias("Precision"), F.col("recall").alias("Recall"), F.col("f1").alias("F1"),
+        F.col("percentile").alias("f1_percentile"), "_block",
+    )
+    table = dense_run_order(table)
+    table.write.mode("overwrite").parquet(f"{out}/all_runs")
+    published = spark.read.parquet(f"{out}/all_runs")
+    write_reports(spark, grid_report_frames(published), f"{out}/reports")
+    return published
