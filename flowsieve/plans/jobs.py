@@ -9,6 +9,8 @@ that publish tables write below the session's checkpoint folder.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -386,13 +388,16 @@ def dense_run_order(table: DataFrame) -> DataFrame:
     return table.withColumn("run_order", (F.row_number().over(w) - 1).cast("long")).drop("_block")
 
 
-def grid_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+def grid_evaluation(spark: SparkSession, data_dir: str, training: dict | None = None) -> DataFrame:
     """The whole grid over netflow: per seed and cut-off one burst run, and an
     embedding and a fused run per encoder setting and k; publishes the runs
-    and writes the three reports.  Returns the run table."""
+    and writes the three reports.  Returns the run table.
+
+    ``training`` overrides encoder training options that the grid does not
+    set (for example ``{"epochs": 30}``)."""
     out = scratch_dir(spark, "grid-evaluation")
     settings = _settings(spark, data_dir)
-    encoders = enc.encoder_settings_grid(settings)
+    encoders = [replace(s, **(training or {})) for s in enc.encoder_settings_grid(settings)]
     ks = ev.grid_ks(settings)
     order = 0
     for seed in ev.grid_seeds(settings):
