@@ -1,7 +1,9 @@
-"""Reading the corpus tables, and stored intermediate results."""
+"""Reading the corpus tables, stored intermediate results, and batches of text inside tasks."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,3 +32,16 @@ def document_key(doc_id: str = "doc_id", text: str = "text") -> Column:
         F.coalesce(F.col(doc_id).cast("string"), F.lit("")).alias("id"),
         F.xxhash64(F.col(text)).alias("text"),
     )
+
+
+def portions(texts: Iterable[str | None], chars: int = 200_000) -> Iterator[list[str]]:
+    """Texts in portions of about ``chars`` characters, null as empty; bounds a task's memory."""
+    portion, size = [], 0
+    for text in texts:
+        portion.append(text or "")
+        size += len(portion[-1])
+        if size >= chars:
+            yield portion
+            portion, size = [], 0
+    if portion:
+        yield portion
