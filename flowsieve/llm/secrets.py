@@ -108,11 +108,12 @@ def _accepted_from(tested: DataFrame, false_rate: float) -> DataFrame:
     """One row: for each encoding and length class, the p-value from which strings are accepted.
 
     Random strings have uniform p-values, so those above 0.5 tell how many
-    there are in all; accepted strings beyond that number are false.
+    there are in all; accepted strings beyond that number are false.  One more
+    is counted, so that a class of a few strings is judged by the tests alone.
     """
     strings = tested.select(F.explode("random").alias("s")).select("s.cell", "s.p")
     counts = strings.groupBy("cell").agg(*[F.count_if(F.col("p") >= cut).alias(f"from_{i}") for i, cut in enumerate(CUTS)])
-    random_in_all = F.col(f"from_{len(CUTS) - 1}") / (1 - CUTS[-1])
+    random_in_all = (F.col(f"from_{len(CUTS) - 1}") + 1) / (1 - CUTS[-1])
     cut = reduce(
         lambda later, i: F.when(
             F.col(f"from_{i}") - random_in_all * (1 - CUTS[i]) <= false_rate * F.col(f"from_{i}"), F.lit(CUTS[i])
