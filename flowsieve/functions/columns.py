@@ -85,7 +85,9 @@ def l2_normalize(v: str | Column, element_type: str = "float") -> Column:
     Each element is divided by ``max(norm, 1e-12)``.
     """
     norm = F.greatest(vector_norm(v), F.lit(1e-12))
-    return F.transform(col(v), lambda x: (x.cast("double") / norm).cast(element_type))
+    # As an array of its own the norm is computed once, not for every element.
+    norms = F.array_repeat(norm, F.size(col(v)))
+    return F.zip_with(col(v), norms, lambda x, n: (x.cast("double") / n).cast(element_type))
 
 
 def dot(u: str | Column, v: str | Column) -> Column:

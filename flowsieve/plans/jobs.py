@@ -366,17 +366,14 @@ def fused_anomalies(spark: SparkSession, data_dir: str, settings: EncoderSetting
     return fused.select("row_no", "burst_score", "embedding_score", "score")
 
 
-def fused_method_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Metrics of the fused detector for every encoder setting and cluster count
-    of the grid, at the grid's first seed and first cut-off."""
+def fused_method_runs(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, cut_off: float = 1.0) -> DataFrame:
+    """Metrics of the fused detector for every encoder setting and cluster count of the grid."""
     settings = _settings(spark, data_dir)
-    seed = ev.grid_seeds(settings)[0]
-    cut_off = ev.grid_cut_offs(settings, in_order=True)[0]
     runs = enc.detector_runs(spark, data_dir, seed, cut_off, enc.encoder_settings_grid(settings),
                              ev.grid_ks(settings), "unsw", with_burst=False)
     return runs.where(F.col("method") == "fused").select(
-        "embedding_dim", "temperature", "batch_size", "k", "auroc", "aupr", "threshold",
-        "accuracy", "precision", "recall", "f1", "percentile",
+        F.lit(seed).cast("long").alias("seed"), "cut_off", "embedding_dim", "temperature", "batch_size", "k", "auroc",
+        "aupr", "threshold", "accuracy", "precision", "recall", "f1", "percentile",
     )
 
 

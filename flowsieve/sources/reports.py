@@ -1,9 +1,8 @@
 """CSV reports of grid evaluations.
 
-Each report is written as one CSV dataset partitioned by experiment, so every
-experiment gets its own folder (``<out>/<report>/experiment_id=<id>/``) of
-files with a header row and no index column.  An empty report is not written.
-Files are read back with the report's schema to verify what was written.
+Every experiment has a folder of its own with up to three reports:
+``<out>/experiment_id=<id>/report=<name>/``, each one file with a header row
+and no index column.  A report without rows is not written.
 """
 
 from __future__ import annotations
@@ -14,39 +13,35 @@ from pyspark.sql import functions as F
 REPORTS = ("all_scores_flat", "selected_params_means_all_methods", "best_aupr_per_method")
 
 
-def write_report(df: DataFrame, path: str) -> bool:
-    """Write ``df`` as CSV partitioned by experiment; False when it has no rows."""
-    if df.isEmpty():
-        return False
-    df.write.mode("overwrite").option("header", True).partitionBy("experiment_id").csv(path)
-    return True
+def write_report(df: DataFrame, name: str, out_dir: str) -> None:
+    """Adds the report ``name`` to the folder of every experiment that has rows in it.
 
+    Rows keep their ``experiment_id`` in the file as well as in the folder's
+    name.  An experiment's report goes through one task, as one file.
+    """
+    df.select(F.col("experiment_id").alias("_experiment"), "*").withColumn("report", F.lit(name)).repartition(
+        "_experiment"
+    ).withColumnRenamed("experiment_id", "id").withColumnRenamed("_experiment", "experiment_id").write.mode(
+        "append"
+    ).option("header", True).partitionBy("experiment_id", "report").csv(out_dir)
 
-def read_report(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    """Read a written report back with the schema of the frame it came from."""
-    data_schema = ", ".join(
-        f"`{f.name}` {f.dataType.simpleString()}" for f in like.schema.fields if f.name != "experiment_id"
+
+def read_report(spark: SparkSession, name: str, out_dir: str, like: DataFrame) -> DataFrame:
+    """The rows of one report over all experiments, with the schema of the frame it came from."""
+    schema = ", ".join(
+        f"`{'id' if f.name == 'experiment_id' else f.name}` {f.dataType.simpleString()}" for f in like.schema.fields
     )
-    back = spark.read.option("header", True).schema(data_schema + ", experiment_id bigint").csv(path)
-    return back
+    back = spark.read.option("header", True).schema(f"{schema}, experiment_id bigint, report string").csv(out_dir)
+    return back.where(F.col("report") == name).drop("experiment_id", "report").withColumnRenamed("id", "experiment_id")
 
 
 def write_reports(spark: SparkSession, reports: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Write the named reports below ``out_dir``; return (experiment_id, report, rows) read back."""
-    counts = []
-    for name in REPORTS:
-        df = reports.get(name)
-        if df is None:
-            continue
-        path = f"{out_dir.rstrip('/')}/{name}"
-        if not write_report(df, path):
-            continue
-        back = read_report(spark, path, df)
-        counts.append(back.groupBy("experiment_id").agg(F.count(F.lit(1)).cast("long").alias("rows"))
-                      .withColumn("report", F.lit(name)))
-    if not counts:
-        return spark.createDataFrame([], "experiment_id bigint, report string, rows bigint")
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out.select("experiment_id", "report", "rows")
+    counts = spark.createDataFrame([], "experiment_id bigint, report string, rows bigint")
+    written = {name: reports[name] for name in REPORTS if name in reports and not reports[name].isEmpty()}
+    for name, df in written.items():
+        write_report(df, name, out_dir)
+    for name, df in written.items():
+        rows = read_report(spark, name, out_dir, df).groupBy("experiment_id").agg(F.count("*").alias("rows"))
+        counts = counts.unionByName(rows.withColumn("report", F.lit(name)))
+    return counts

@@ -6,7 +6,7 @@ from _util import check_against_sql
 from flowsieve.operators import grid as gr
 from flowsieve.operators import runs as rn
 from flowsieve.plans import jobs
-from flowsieve.sources.reports import write_reports
+from flowsieve.sources.reports import read_report, write_reports
 
 # Run rows made up for the test: (method, k, seed, AUPR).
 GOLDEN = [
@@ -67,6 +67,11 @@ def test_reports_round_trip(spark, tmp_path):
     }
     got = {r["report"]: r["rows"] for r in write_reports(spark, frames, str(tmp_path)).collect()}
     assert got == {"all_scores_flat": 10, "best_aupr_per_method": 3}
+    assert {p.name for p in tmp_path.glob("experiment_id=*/*")} == {f"report={name}" for name in got}
+    for name in got:
+        back = read_report(spark, name, str(tmp_path), frames[name])
+        assert back.columns == frames[name].columns
+        assert back.exceptAll(frames[name]).isEmpty() and frames[name].exceptAll(back).isEmpty()
 
 
 @pytest.mark.parametrize("job,sql", [
