@@ -12,6 +12,8 @@ found directly.
 from __future__ import annotations
 
 import json
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -64,6 +66,12 @@ def _phrase(phrase: str) -> str:
     return rf"(?<!{WORD})(?i:" + rf"{GAP}++".join(phrase.split()) + rf")(?!{WORD})"
 
 
+def _holds(phrase: str) -> Column:
+    """Whether ``text`` holds the phrase; only texts with all of its words are searched for it."""
+    longest_first = sorted(phrase.split(), key=len, reverse=True)
+    return reduce(and_, [F.col("lower").contains(word) for word in longest_first]) & F.col("text").rlike(_phrase(phrase))
+
+
 def _count_words(text: Column) -> Column:
     return F.regexp_count(text, F.lit(f"{WORD}++"))
 
@@ -120,23 +128,26 @@ def find_licences(
     empty text has no words and no licences; null ids stay null; other columns
     are ignored.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
+    text = F.col("text")
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     references = F.concat(*[
-        find_spans(text, label, i, _phrase(phrase), text.rlike(_phrase(phrase)), measure=_count_words)
+        find_spans(text, label, i, _phrase(phrase), _holds(phrase), measure=_count_words)
         for i, (label, phrase) in enumerate(REFERENCES.items())
     ])
     keys = F.filter(
-        F.array(*[F.when(text.rlike(_phrase(n.key_phrase)), i) for i, n in enumerate(NOTICES)]), lambda i: i.isNotNull()
+        F.array(*[F.when(_holds(n.key_phrase), i) for i, n in enumerate(NOTICES)]), lambda i: i.isNotNull()
     )
     vocabulary = F.array(*[F.lit(word) for word in sorted({w for n in NOTICES for w in n.text.split()})])
     words = F.transform(
         F.regexp_extract_all("text", F.lit(f"{WORD}++"), F.lit(0)), lambda w, i: F.struct(F.lower(w).alias("word"), i.alias("at"))
     )
     found = stored(
-        docs.select(
-            F.col(id_col).alias("id"), text.alias("text"), _count_words(text).cast("bigint").alias("n_words"),
+        texts.withColumn("lower", F.lower("text"))
+        .select(
+            "id", "text", _count_words(text).cast("bigint").alias("n_words"),
             references.alias("references"), keys.alias("keys"),
-        ).select(
+        )
+        .select(
             F.monotonically_increasing_id().alias("row"), "id", "n_words", "references", "keys",
             F.when(F.size("keys") > 0, F.filter(words, lambda w: F.array_contains(vocabulary, w.word)))
             .alias("licence_words"),
