@@ -380,7 +380,7 @@ def fused_method_runs(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SE
 def dense_run_order(table: DataFrame) -> DataFrame:
     """Number runs in grid order.  The table has one row per run, so its size
     is fixed by the grid's parameters, not by the data; one ordered window is fine."""
-    w = Window.orderBy("_block", F.col("method").desc(), F.col("embedding_dim").asc_nulls_first(),
+    w = Window.orderBy("_block", "method", F.col("embedding_dim").asc_nulls_first(),
                        "temperature", "batch_size", F.col("k_skmeans").asc_nulls_first())
     return table.withColumn("run_order", (F.row_number().over(w) - 1).cast("long")).drop("_block")
 
