@@ -29,6 +29,7 @@ from flowsieve.operators.vectors import centres_frame, unit_vectors
 from flowsieve.plans import embedding as em
 from flowsieve.plans import encoding as enc
 from flowsieve.plans import evaluation as ev
+from flowsieve.plans.attacks import alerts_by_attack, metrics_after, scores_by_method
 from flowsieve.plans.baseline import baseline_with_ids, prepare_baseline, sizes_by_cutoff
 from flowsieve.plans.detectors import burst_anomalies
 from flowsieve.plans.reports import grid_report_frames, load_grid_runs, publish_merged_runs
@@ -357,15 +358,43 @@ def embed_flows(spark: SparkSession, data_dir: str, settings: EncoderSettings |
     return enc.embedded_flows(flows, fit)
 
 
-def fused_anomalies(spark: SparkSession, data_dir: str, settings: EncoderSettings | None = None,
-                    k: int = DEFAULT_K) -> DataFrame:
+def _fused_anomalies(spark: SparkSession, data_dir: str, profile_name: str, settings: EncoderSettings | None,
+                     k: int, cut_off: float, seed: int) -> DataFrame:
+    flows = enc.scaled_flows(spark, data_dir, profile_name, cut_off)
+    fit = enc.train_on_flows(flows, settings or EncoderSettings(), seed)
+    return enc.fused_scores(spark, data_dir, enc.embedded_flows(flows, fit), [k], seed, profile_name, cut_off)
+
+
+def fused_anomalies(spark: SparkSession, data_dir: str, settings: EncoderSettings | None = None, k: int = DEFAULT_K,
+                    cut_off: float = 1.0, seed: int = DEFAULT_SEED) -> DataFrame:
     """(row_no, burst_score, embedding_score, score): calibrated burst and
     embedding scores of every netflow flow and their sum."""
-    flows, fit = _fit_netflow_encoder(spark, data_dir, settings)
-    fused = enc.fused_scores(spark, data_dir, enc.embedded_flows(flows, fit), [k], DEFAULT_SEED, "unsw", 1.0)
+    fused = _fused_anomalies(spark, data_dir, "unsw", settings, k, cut_off, seed)
+    return fused.select("row_no", "burst_score", "embedding_score", "score")
+
+
+def fused_anomalies_cic(spark: SparkSession, data_dir: str, settings: EncoderSettings | None = None, k: int = DEFAULT_K,
+                        cut_off: float = 1.0, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The same for every flow of the five-day capture, calibrated against its Tuesday baseline."""
+    fused = _fused_anomalies(spark, data_dir, "cicids2017", settings, k, cut_off, seed)
     return fused.select("row_no", "burst_score", "embedding_score", "score")
 
 
+def detection_by_attack(spark: SparkSession, data_dir: str, settings: EncoderSettings | None = None, k: int = DEFAULT_K,
+                        cut_off: float = 1.0, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Which attack families of netflow each detector catches, and how often it alerts on benign flows."""
+    fused = _fused_anomalies(spark, data_dir, "unsw", settings, k, cut_off, seed)
+    return alerts_by_attack(scores_by_method(fused, fl.load_flows(spark, data_dir, "unsw")))
+
+
+def later_traffic_metrics(spark: SparkSession, data_dir: str, settings: EncoderSettings | None = None,
+                          k: int = DEFAULT_K, cut_off: float = 1.0, seed: int = DEFAULT_SEED) -> DataFrame:
+    """How well each detector, with its threshold set on the early window of netflow, does on later traffic."""
+    fused = _fused_anomalies(spark, data_dir, "unsw", settings, k, cut_off, seed)
+    scores = scores_by_method(fused, fl.load_flows(spark, data_dir, "unsw"))
+    return metrics_after(scores, fl.profile("unsw").split)
+
+
 def fused_method_runs(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, cut_off: float = 1.0) -> DataFrame:
     """Metrics of the fused detector for every encoder setting and cluster count of the grid."""
     settings = _settings(spark, data_dir)

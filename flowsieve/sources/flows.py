@@ -145,7 +145,7 @@ def load_flows(spark: SparkSession, data_dir: str, profile_name: str, row_no: st
     return df
 
 
-def load_candidates(spark: SparkSession, data_dir: str, profile_name: str) -> DataFrame:
+def load_candidates(spark: SparkSession, data_dir: str, profile_name: str, row_no: str | None = None) -> DataFrame:
     """The rows a baseline may be drawn from, with role columns added.
 
     For a profile with a separate candidates file every row of that file is a
@@ -154,10 +154,10 @@ def load_candidates(spark: SparkSession, data_dir: str, profile_name: str) -> Da
     p = profile(profile_name)
     if p.candidates_table:
         path = table_path(data_dir, p.candidates_table)
-        df = read_table(spark, path)
+        df = read_table(spark, path, row_no)
         check_roles(df, p, path)
         return with_roles(df, p)
-    df = load_flows(spark, data_dir, profile_name, row_no=None)
+    df = load_flows(spark, data_dir, profile_name, row_no)
     return with_roles(df, p).where(F.col("tick") <= F.lit(p.split))
 
 
