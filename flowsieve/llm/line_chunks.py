@@ -3,8 +3,8 @@
 A document is cut into chunks of lines where a rolling hash of neighbouring
 lines says so, so a passage is cut in the same places wherever it stands.  A
 long line is a chunk of its own.  Chunks that occur more than once keep their
-first occurrence; the others are removed after their bytes are compared with
-the first.
+first occurrence.  The others are repeats once their bytes are compared with
+the first, and are removed where neighbouring repeats add up to a passage.
 """
 
 from __future__ import annotations
@@ -42,14 +42,14 @@ def cut_lines(lines: list[str], lines_per_chunk: int, long_line: int) -> list[tu
     return chunks
 
 
-def _chunks(lines_per_chunk: int, long_line: int, least_words: int):
+def _chunks(lines_per_chunk: int, long_line: int, chunk_words: int):
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for key_id, key_text, text in batch.itertuples(index=False):
                 lines = text.split("\n")
                 for line, n, words in cut_lines(lines, lines_per_chunk, long_line):
-                    if words >= least_words and (n > 1 or words >= long_line):
+                    if words >= chunk_words:
                         chunk = "\n".join(lines[line : line + n]).encode("utf-8", "replace")
                         hashed = int.from_bytes(blake2b(chunk, digest_size=8).digest(), "big", signed=True)
                         rows.append((key_id, key_text, hashed, line, n))
@@ -58,19 +58,39 @@ def _chunks(lines_per_chunk: int, long_line: int, least_words: int):
     return cut
 
 
+def without_repeats(text: str, repeats: list[dict], least_words: int) -> str:
+    """``text`` without those runs of neighbouring repeats that have ``least_words`` words or more.
+
+    Each repeat has its first ``line``, its number of ``lines`` and the ``bytes`` that they must equal.
+    """
+    lines, passages = text.split("\n"), []
+    for repeat in sorted(repeats, key=lambda r: r["line"]):
+        begin, end = repeat["line"], repeat["line"] + repeat["lines"]
+        if "\n".join(lines[begin:end]) == repeat["bytes"]:
+            if not passages or passages[-1][1] != begin:
+                passages.append([begin, begin])
+            passages[-1][1] = end
+    for begin, end in reversed(passages):
+        if sum(len(line.split()) for line in lines[begin:end]) >= least_words:
+            del lines[begin:end]
+    return "\n".join(lines)
+
+
 def remove_repeated_chunks(
     docs: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
     lines_per_chunk: int = 2,
-    long_line: int = 40,
-    least_words: int = 16,
+    long_line: int = 20,
+    chunk_words: int = 8,
+    least_words: int = 40,
 ) -> DataFrame:
-    """``docs`` with repeated chunks of lines removed from ``text_col``.
+    """``docs`` with repeated passages of lines removed from ``text_col``.
 
-    Only chunks of at least ``least_words`` words and two lines, or one line
-    of ``long_line`` words, are removed.  The occurrence in the document with
-    the smallest id (as text) stays.  Rows and other columns stay as they are;
+    Chunks of fewer than ``chunk_words`` words are not looked for; repeated
+    chunks are removed where they form a passage of at least ``least_words``
+    words.  The occurrence in the document with the smallest id (as text)
+    stays.  Rows and other columns stay as they are;
     a text of which nothing is left becomes empty.  Null texts stay null.
     Rows that repeat both id and text are one document: they all keep, or all
     lose, the same lines.
@@ -81,7 +101,7 @@ def remove_repeated_chunks(
         docs.where(F.col(text_col).isNotNull()).select(key.alias("key"), F.col(text_col).alias("text"))
         .select("key.id", F.col("key.text").alias("hash"), "text")
         .mapInPandas(
-            _chunks(lines_per_chunk, long_line, least_words),
+            _chunks(lines_per_chunk, long_line, chunk_words),
             "key_id string, key_text long, chunk long, line int, lines int",
         )
         .select(F.struct(F.col("key_id").alias("id"), F.col("key_text").alias("text")).alias("key"), "chunk", "line", "lines"),
@@ -100,14 +120,14 @@ def remove_repeated_chunks(
         .where(F.struct("key", "line", "lines") != F.col("first"))
         .groupBy("key").agg(F.collect_set(F.struct("line", "lines", "bytes")).alias("repeats"))
     )
-    text = F.col(f"row.{text_col}")
-    equal = F.filter("repeats", lambda r: lines(text, r) == r.bytes)
-    removed = F.flatten(F.transform(equal, lambda r: F.sequence(r.line, r.line + r.lines - 1)))
-    all_lines = F.split(text, "\n", -1)
-    kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), removed)
-    rest = F.when(F.col("repeats").isNull(), text).otherwise(
-        F.array_join(F.transform(kept, lambda i: F.get(all_lines, i)), "\n")
-    )
+
+    @F.pandas_udf("string")
+    def cleaned(texts: pd.Series, repeats: pd.Series) -> pd.Series:
+        return pd.Series([None if t is None else without_repeats(t, r, least_words) for t, r in zip(texts, repeats)], dtype=object)
+
+    text, repeated = F.col(f"row.`{text_col}`"), F.col("repeats").isNotNull()
+    # Only texts with repeats travel to Python.
+    rest = F.when(repeated, cleaned(F.when(repeated, text), F.col("repeats"))).otherwise(text)
     return (
         docs.select(key.alias("key"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
         .join(repeats, "key", "left")

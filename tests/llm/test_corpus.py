@@ -12,7 +12,7 @@ import corpus_pipeline
 from flowsieve.llm.components import components
 from flowsieve.llm.decontamination import items_in
 from flowsieve.llm.language import Pieces, fit_languages, language_of, text_log_probabilities, vocabulary_path
-from flowsieve.llm.line_chunks import remove_repeated_chunks
+from flowsieve.llm.line_chunks import remove_repeated_chunks, without_repeats
 from flowsieve.llm.mixing import mix_sources
 from flowsieve.llm.near_duplicates import near_duplicates
 from flowsieve.llm.url_rules import apply_url_rules
@@ -68,11 +68,21 @@ def test_components_of_chains(spark):
 def test_repeated_passages_stay_once(spark):
     rng = random.Random(5)
     passage, other = " ".join(words(rng, 60)), " ".join(words(rng, 60))
+    lines = "\n".join(" ".join(words(rng, 25)) for _ in range(3))
     texts = [f"first line\n{passage}\nend", None, f"{passage}", f"{other}\nshort\nshort", "short\nshort", ""]
+    texts += [f"a\n{lines}\nb", f"c d\n{lines}\ne", lines.split("\n")[1]]
     rows = frame(spark, texts).withColumn("key", F.lit(1))
     cleaned = remove_repeated_chunks(rows)
     assert cleaned.columns == rows.columns
-    assert [r.text for r in cleaned.orderBy("doc_id").collect()] == [texts[0], None, "", *texts[3:]]
+    assert [r.text for r in cleaned.orderBy("doc_id").collect()] == [texts[0], None, "", *texts[3:7], "c d\ne", texts[8]]
+
+
+def test_only_equal_neighbours_form_a_passage():
+    repeat = lambda line, text: {"line": line, "lines": text.count("\n") + 1, "bytes": text}
+    text = "a b\nc d\ne\nf g\nh"
+    assert without_repeats(text, [repeat(1, "c d\ne"), repeat(0, "a b")], 5) == "f g\nh"
+    assert without_repeats(text, [repeat(0, "a b"), repeat(3, "f g\nh")], 5) == text
+    assert without_repeats(text, [repeat(0, "a b"), repeat(1, "c x\ne")], 5) == text
 
 
 def test_benchmark_items_are_found_with_other_case_and_punctuation(spark):
