@@ -102,13 +102,11 @@ def dense_index(df: DataFrame, order_col: str, out_col: str) -> DataFrame:
         .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
         .checkpoint(eager=True)
     )
-    n_parts = tagged.rdd.getNumPartitions()
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
-    # One row per partition of the sorted table: a size known before the join.
-    offsets = F.broadcast(offsets) if n_parts <= 100_000 else offsets
-    return tagged.join(offsets, "_part").select(
+    # One row per partition of the sorted table, whatever the number of its rows.
+    return tagged.join(F.broadcast(offsets), "_part").select(
         order_col, (F.col("_off") + F.col("_local")).cast("long").alias(out_col)
     )
 
