@@ -2,9 +2,11 @@
 
 A document is cut into chunks of lines where a rolling hash of neighbouring
 lines says so, so a passage is cut in the same places wherever it stands.  A
-long line is a chunk of its own.  Chunks that occur more than once keep their
-first occurrence.  The others are repeats once their bytes are compared with
-the first, and are removed where neighbouring repeats add up to a passage.
+long line is a chunk of its own.  Blank and short chunks are looked up together
+with their neighbours, as they say little alone.  Chunks that occur more than
+once keep their first occurrence.  The others are repeats once their bytes are
+compared with the first, and are removed where neighbouring repeats add up to a
+passage.
 """
 
 from __future__ import annotations
@@ -42,24 +44,45 @@ def cut_lines(lines: list[str], lines_per_chunk: int, long_line: int) -> list[tu
     return chunks
 
 
+def widened(chunks: list[tuple[int, int, int]], chunk_words: int) -> list[tuple[int, int]]:
+    """(first line, lines) of what is looked up: chunks of ``chunk_words`` words or more.
+
+    A smaller chunk is taken twice, with the chunks after it and with those
+    before it, up to that many words; so a repeated passage is covered to both
+    ends.  Of neighbouring chunks without words only the outermost are widened.
+    """
+    found = set()
+    for step in (1, -1):
+        for i, (_, _, words) in enumerate(chunks):
+            before, last = i - step, i
+            if words == 0 and 0 <= before < len(chunks) and chunks[before][2] == 0:
+                continue
+            while words < chunk_words and 0 <= last + step < len(chunks):
+                last += step
+                words += chunks[last][2]
+            if words >= chunk_words:
+                begin, end = chunks[min(i, last)], chunks[max(i, last)]
+                found.add((begin[0], end[0] + end[1] - begin[0]))
+    return sorted(found)
+
+
 def _chunks(lines_per_chunk: int, long_line: int, chunk_words: int):
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for key_id, key_text, text in batch.itertuples(index=False):
                 lines = text.split("\n")
-                for line, n, words in cut_lines(lines, lines_per_chunk, long_line):
-                    if words >= chunk_words:
-                        chunk = "\n".join(lines[line : line + n]).encode("utf-8", "replace")
-                        hashed = int.from_bytes(blake2b(chunk, digest_size=8).digest(), "big", signed=True)
-                        rows.append((key_id, key_text, hashed, line, n))
+                for line, n in widened(cut_lines(lines, lines_per_chunk, long_line), chunk_words):
+                    chunk = "\n".join(lines[line : line + n]).encode("utf-8", "replace")
+                    hashed = int.from_bytes(blake2b(chunk, digest_size=8).digest(), "big", signed=True)
+                    rows.append((key_id, key_text, hashed, line, n))
             yield pd.DataFrame(rows, columns=["key_id", "key_text", "chunk", "line", "lines"])
 
     return cut
 
 
 def without_repeats(text: str, repeats: list[dict], least_words: int) -> str:
-    """``text`` without those runs of neighbouring repeats that have ``least_words`` words or more.
+    """``text`` without those runs of neighbouring or overlapping repeats that have ``least_words`` words or more.
 
     Each repeat has its first ``line``, its number of ``lines`` and the ``bytes`` that they must equal.
     """
@@ -67,9 +90,9 @@ def without_repeats(text: str, repeats: list[dict], least_words: int) -> str:
     for repeat in sorted(repeats, key=lambda r: r["line"]):
         begin, end = repeat["line"], repeat["line"] + repeat["lines"]
         if "\n".join(lines[begin:end]) == repeat["bytes"]:
-            if not passages or passages[-1][1] != begin:
+            if not passages or passages[-1][1] < begin:
                 passages.append([begin, begin])
-            passages[-1][1] = end
+            passages[-1][1] = max(passages[-1][1], end)
     for begin, end in reversed(passages):
         if sum(len(line.split()) for line in lines[begin:end]) >= least_words:
             del lines[begin:end]
@@ -87,9 +110,9 @@ def remove_repeated_chunks(
 ) -> DataFrame:
     """``docs`` with repeated passages of lines removed from ``text_col``.
 
-    Chunks of fewer than ``chunk_words`` words are not looked for; repeated
-    chunks are removed where they form a passage of at least ``least_words``
-    words.  The occurrence in the document with the smallest id (as text)
+    Chunks of fewer than ``chunk_words`` words are looked for together with
+    their neighbours; repeated chunks are removed where they form a passage of
+    at least ``least_words`` words.  The occurrence in the document with the smallest id (as text)
     stays.  Rows and other columns stay as they are;
     a text of which nothing is left becomes empty.  Null texts stay null.
     Rows that repeat both id and text are one document: they all keep, or all
@@ -115,9 +138,11 @@ def remove_repeated_chunks(
         .select("chunk", "first", lines(F.col("text"), F.col("first")).alias("bytes"))
         .dropDuplicates(["chunk"])
     )
+    # Widened chunks can overlap their own first occurrence, which stays.
+    apart = (F.col("key") != F.col("first.key")) | (F.col("line") >= F.col("first.line") + F.col("first.lines"))
     repeats = (
         chunks.join(stored(texts, "first-chunk-texts"), "chunk")
-        .where(F.struct("key", "line", "lines") != F.col("first"))
+        .where(apart)
         .groupBy("key").agg(F.collect_set(F.struct("line", "lines", "bytes")).alias("repeats"))
     )
 

@@ -77,6 +77,26 @@ def test_repeated_passages_stay_once(spark):
     assert [r.text for r in cleaned.orderBy("doc_id").collect()] == [texts[0], None, "", *texts[3:7], "c d\ne", texts[8]]
 
 
+@pytest.mark.parametrize("n_words,between", [(25, "\n\n"), (25, "\n\n\n\nPart\n"), (12, "\n\n"), (3, "\n"), (1, "\n")])
+def test_passages_with_blank_and_short_lines_are_removed(spark, n_words, between):
+    rng = random.Random(6)
+    passage = between.join(" ".join(words(rng, n_words)) for _ in range(200 // n_words))
+    own = [" ".join(words(rng, 30)) for _ in range(4)]
+    texts = [f"{own[0]}\n{passage}\n{own[1]}", f"{own[2]}\n{passage}\n{own[3]}", passage]
+    left = [r.text for r in remove_repeated_chunks(frame(spark, texts)).orderBy("doc_id").collect()]
+    assert left[0] == texts[0]
+    assert left[1].startswith(own[2]) and left[1].endswith(own[3])
+    assert len(left[1].split()) <= 60 + 8 * n_words and len(left[2].split()) <= 8 * n_words
+    if n_words >= 20:
+        assert left[1:] == [f"{own[2]}\n{own[3]}", ""]
+
+
+def test_lines_repeated_in_one_text_stay_once(spark):
+    texts = ["\n".join(["so it goes"] * 100)]
+    left = remove_repeated_chunks(frame(spark, texts)).first().text.split("\n")
+    assert 3 <= len(left) and set(left) == {"so it goes"}
+
+
 def test_only_equal_neighbours_form_a_passage():
     repeat = lambda line, text: {"line": line, "lines": text.count("\n") + 1, "bytes": text}
     text = "a b\nc d\ne\nf g\nh"
