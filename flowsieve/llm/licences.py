@@ -1,11 +1,10 @@
 """Licences named or quoted in text, found through their rarest words.
 
-Licence notices are long and mostly made of common words.  A document is
-therefore looked up by its rarest licence words only, rare by document
-frequency in the corpus: each occurrence votes for the notices that hold the
-word, at the place where the notice would have to begin.  Words that agree on
-a notice and its beginning are a quotation; it counts when the notice's key
-phrase is also present.  Short references such as "under the MIT license" are
+Licence notices are long and mostly made of common words.  A notice whose key
+phrase is present is therefore looked up by its rarest words in the document
+only, rare by document frequency in the whole corpus: each occurrence votes for
+the place where the notice would have to begin.  Words that agree on the
+beginning are a quotation.  Short references such as "under the MIT license" are
 found directly.
 """
 
@@ -90,18 +89,15 @@ def _notice_index(spark: SparkSession) -> DataFrame:
 def _quoted(found: DataFrame, rare_words: int, agreeing: int) -> DataFrame:
     """(row, quoted, share): labels of quoted notices, and the best share of looked-up words that agree."""
     spark = found.sparkSession
+    rarity = found.select(F.explode("held").alias("word")).groupBy("word").agg(F.count("*").alias("documents"))
     hits = found.select("row", "keys", F.explode("licence_words").alias("w")).select("row", "keys", "w.word", "w.at")
-    rarity = hits.groupBy("word").agg(F.count_distinct("row").alias("documents"))
+    rarest_first = Window.partitionBy("row", "notice").orderBy("documents", "word")
     # Both the words and the notices are fixed lists.
-    rarest_first = Window.partitionBy("row").orderBy("documents", "word")
-    chosen = (
-        hits.join(F.broadcast(rarity), "word")
-        .withColumn("rank", F.dense_rank().over(rarest_first))
-        .where(F.col("rank") <= rare_words)
-    )
     return (
-        chosen.join(F.broadcast(_notice_index(spark)), "word")
+        hits.join(F.broadcast(_notice_index(spark).join(rarity, "word")), "word")
         .where(F.array_contains("keys", F.col("notice")))
+        .withColumn("rank", F.dense_rank().over(rarest_first))
+        .where(F.col("rank") <= rare_words)
         .groupBy("row", "notice", "label", (F.col("at") - F.col("place")).alias("begin"))
         .agg(F.count_distinct("word").alias("votes"))
         .where(F.col("votes") >= agreeing)
@@ -120,8 +116,8 @@ def find_licences(
 
     Returns the id column, ``n_words``, ``references`` (spans in words, the
     kind naming the licence), ``quoted`` (labels of notices of which at least
-    ``agreeing`` of the document's ``rare_words`` rarest licence words stand
-    in their places) and ``score``: 1 with a reference, else the best share of
+    ``agreeing`` of the ``rare_words`` rarest words that the document shares
+    with them stand in their places) and ``score``: 1 with a reference, else the best share of
     those words in place, else 0.
 
     There is one output row per input row, also for repeated rows.  A null or
@@ -146,9 +142,10 @@ def find_licences(
         .select(
             "id", "text", _count_words(text).cast("bigint").alias("n_words"),
             references.alias("references"), keys.alias("keys"),
+            F.array_intersect(F.split("lower", f"{GAP}++"), vocabulary).alias("held"),
         )
         .select(
-            F.monotonically_increasing_id().alias("row"), "id", "n_words", "references", "keys",
+            F.monotonically_increasing_id().alias("row"), "id", "n_words", "references", "keys", "held",
             F.when(F.size("keys") > 0, F.filter(words, lambda w: F.array_contains(vocabulary, w.word)))
             .alias("licence_words"),
         ),
