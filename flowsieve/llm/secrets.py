@@ -1,7 +1,7 @@
 """Secrets in text: credential patterns, and strings that pass tests of randomness.
 
 Keys and tokens are drawn at random, words are not.  Every long run of
-base-16, base-32 or base-64 characters is tested against the hypothesis that
+base-16, base-32, base-36 or base-64 characters is tested against the hypothesis that
 its characters are independent and uniform over the inferred alphabet: a
 chi-squared test of the character counts, a runs test on the upper and lower
 half of the alphabet, and a lag-one serial correlation test.  Strings with a
@@ -33,6 +33,9 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+"
 ALPHABETS = {
     "hex": "0123456789abcdef",
     "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+    "base32-lower": "abcdefghijklmnopqrstuvwxyz234567",
+    "base36": "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+    "base36-lower": "0123456789abcdefghijklmnopqrstuvwxyz",
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 }
 CUTS = (0.001, 0.01, 0.05, 0.1, 0.2, 0.3, 0.4, 0.5)
@@ -85,6 +88,9 @@ def _encoding(text: Column) -> Column:
     return (
         F.when(mixed & text.rlike("^([0-9a-f]+|[0-9A-F]+)$"), "hex")
         .when(mixed & text.rlike("^[A-Z2-7]+$"), "base32")
+        .when(mixed & text.rlike("^[a-z2-7]+$"), "base32-lower")
+        .when(mixed & text.rlike("^[A-Z0-9]+$"), "base36")
+        .when(mixed & text.rlike("^[a-z0-9]+$"), "base36-lower")
         .when(mixed & text.rlike("[a-z]") & text.rlike("[A-Z]"), "base64")
     )
 
