@@ -160,19 +160,25 @@ def fit_languages(
     vocabulary: str,
     text_col: str = "text",
     lang_col: str = "lang",
-    most_documents: int = 4_000,
+    documents_per_language: int = 1_000,
     rounds: int = 3,
 ) -> LanguageModel:
     """Piece probabilities per language from rows with text and language.
 
-    About ``most_documents`` rows at most, chosen by a hash of their text, are
-    used.  Without any such row the model knows no language.
+    Every language of the rows is known.  Each is fitted on all of its texts,
+    or on about ``documents_per_language`` of them, chosen by hash; texts that
+    repeat count once.  Without any labelled row the model knows no language.
     """
-    rows = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
-    share = min(1.0, most_documents / max(rows.count(), 1))
-    chosen = rows.where(F.pmod(F.xxhash64(text_col), F.lit(1_000_000)) < round(share * 1_000_000))
-    sample = stored(chosen.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")), "language-sample")
-    languages = [row.lang for row in sample.select("lang").distinct().orderBy("lang").collect()]
+    rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()
+    rows = rows.withColumn("hash", F.shiftrightunsigned(F.xxhash64("text"), 1))
+    found = rows.groupBy("lang").agg(F.approx_count_distinct("hash").alias("texts"), F.min("hash").alias("least"))
+    found = found.orderBy("lang").collect()  # one row per language
+    languages = [row.lang for row in found]
+    # The text with the least hash is always among those chosen.
+    upto = [max(row.least, int(min(1.0, documents_per_language / row.texts) * (2**63 - 1024))) for row in found]
+    limits = labelled.sparkSession.createDataFrame(list(zip(languages, upto)), "lang string, upto long")
+    chosen = rows.join(F.broadcast(limits), "lang").where(F.col("hash") <= F.col("upto"))
+    sample = stored(chosen.select("lang", "text").distinct(), "language-sample")
     size = load_pieces(vocabulary).size
     probabilities = np.stack([_normalised(np.ones(size))] * len(languages), axis=1) if languages else np.ones((size, 0))
     for _ in range(rounds if languages else 0):

@@ -131,6 +131,15 @@ def test_languages(spark):
     assert frame(spark, texts).select(language_of(F.col("text"), nobody)["lang"]).distinct().collect() == [("und",)]
 
 
+def test_rare_languages_are_known(spark):
+    # Two made-up languages with letters of their own; one has a single document.
+    common = spark.range(60_000).select(F.translate(F.col("id").cast("string"), "0123456789", "aeioustnlm").alias("text"), F.lit("xx").alias("lang"))
+    rare = spark.createDataFrame([("bkrzwy wyzbr kzbyw", "yy")], "text string, lang string")
+    model = fit_languages(common.union(rare), vocabulary_path())
+    found = frame(spark, ["aeio utsu", "wyzbr kyzw"]).select("doc_id", language_of(F.col("text"), model)["lang"]).orderBy("doc_id")
+    assert [r[1] for r in found.collect()] == ["xx", "yy"]
+
+
 def test_forward_algorithm_sums_all_segmentations():
     pieces = Pieces(vocabulary_path())
     chances = np.random.default_rng(1).dirichlet(np.ones(pieces.size))[:, None]
