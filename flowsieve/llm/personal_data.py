@@ -1,15 +1,16 @@
 """Personal data in text: direct identifiers, and the words that give them away.
 
-Addresses and numbers are found by pattern and by check digit.  A word beside
-such an identifier can reveal it just as well: a street that only ever occurs
-next to one phone number identifies its owner.  How strongly a word ``t``
+Addresses and numbers are found by pattern and by check digit.  A word in the
+same document can reveal such an identifier just as well: a street that only
+ever occurs together with one phone number identifies its owner.  How strongly a word ``t``
 reveals an identifier ``e`` is the share of the identifier's information
 content that the word carries,
 
     PMI(e; t) / IC(e) = 1 - ln(df(t) / df(e, t)) / ln(N / df(e)),
 
 with document frequencies over the whole corpus: 1 for a word that never
-occurs without the identifier, near 0 for an ordinary word.  Words over the
+occurs without the identifier, near 0 for an ordinary word.  Smoothing draws
+words of few documents towards 0, as these tell less.  Words over the
 upper threshold are removed, words over the lower one are generalised.
 """
 
@@ -28,9 +29,9 @@ IP_IN_RANGE = r"^0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(\.0*(25[0-5]|2[0-4][0-9]|
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 LETTERS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
-TERM = rf"(?<=[{LETTERS}])[^{LETTERS}]{{3,}}+(?=[{LETTERS}])"
+TERM = rf"(?<![^{LETTERS}])[^{LETTERS}]{{3,}}+"
 KINDS = ("email", "ip", "card", "phone")
-NEAR = "array<struct<entity:string,term:string,start:bigint,end:bigint>>"
+TERMS = "array<struct<term:string,start:bigint,end:bigint>>"
 
 
 def _digits(text: Column) -> Column:
@@ -60,56 +61,63 @@ def identifiers(text: Column) -> Column:
     )
 
 
-def _terms_near(text: Column, spans: Column, reach: int) -> Column:
-    """Words that lie wholly within ``reach`` characters before or after each identifier."""
-
-    def terms(entity: Column, start: Column, length: Column) -> Column:
-        window = F.substr(text, (start + 1).cast("int"), length.cast("int"))
-        return F.transform(
-            find_spans(window, "", 0, TERM, F.lit(True)),
-            lambda t: F.struct(
-                entity.alias("entity"), F.lower(t.text).alias("term"),
-                (t.start + start).alias("start"), (t.end + start).alias("end"),
-            ),
-        )
+def _entities(spans: Column) -> Column:
+    """The distinct identifiers among ``spans``, however they are written."""
+    return F.array_distinct(
+        F.transform(spans, lambda s: F.concat_ws(":", s.kind, F.lower(F.regexp_replace(s.text, r"[\x20()-]+", ""))))
+    )
 
-    def around(span: Column) -> Column:
-        entity = F.concat_ws(":", span.kind, F.lower(F.regexp_replace(span.text, r"[\x20()-]+", "")))
-        before = F.greatest(span.start - reach, F.lit(0))
-        return F.concat(terms(entity, before, span.start - before), terms(entity, span.end, F.lit(reach)))
 
-    return F.array_distinct(F.flatten(F.transform(spans, around))).cast(NEAR)
+def _terms(text: Column, spans: Column) -> Column:
+    """All words of the text outside the identifiers."""
+    apart = lambda t: ~F.exists(spans, lambda s: (t.start < s.end) & (s.start < t.end))
+    return F.transform(
+        F.filter(find_spans(text, "", 0, TERM, F.lit(True)), apart),
+        lambda t: F.struct(F.lower(t.text).alias("term"), t.start.alias("start"), t.end.alias("end")),
+    ).cast(TERMS)
 
 
-def _revealing_pairs(docs: DataFrame, found: DataFrame, text: Column, generalise_at: float, support: int) -> DataFrame:
-    """(entity, term, share): how much of the entity's information each word near it carries."""
-    together = (
-        found.select(F.explode(F.array_distinct(F.transform("near", lambda n: F.struct(n.entity, n.term)))).alias("n"))
-        .groupBy(F.col("n.entity").alias("entity"), F.col("n.term").alias("term"))
-        .agg(F.count("*").alias("both"))
-        .where(F.col("both") >= support)
-    )
-    entities = (
-        found.select(F.explode(F.array_distinct(F.transform("near", lambda n: n.entity))).alias("entity"))
+def _revealing_pairs(
+    docs: DataFrame, found: DataFrame, text: Column, generalise_at: float, smoothing: float
+) -> tuple[DataFrame, DataFrame]:
+    """(entity, term, share): how much of the entity's information each word carries; and words too common for any."""
+    size = docs.agg(F.count("*").alias("documents"))
+    chance = F.col("with_entity") / F.col("documents")
+    entities = stored(
+        found.select(F.explode("entities").alias("entity"))
         .groupBy("entity")
         .agg(F.count("*").alias("with_entity"))
+        .crossJoin(F.broadcast(size))
+        .select("entity", chance.alias("chance"), "with_entity", "documents")
+        .where("chance < 1"),
+        "identifiers",
     )
-    words = (
+    words = stored(
         docs.select(F.explode(F.array_distinct(F.split(F.lower(text), f"[{LETTERS}]+"))).alias("term"))
         .groupBy("term")
-        .agg(F.count("*").alias("with_term"))
+        .agg(F.count("*").alias("with_term")),
+        "words",
     )
-    size = docs.agg(F.count("*").alias("documents"))
-    information = F.ln(F.col("documents") / F.col("with_entity"))
-    share = 1 - F.ln(F.greatest(F.col("with_term") / F.col("both"), F.lit(1.0))) / information
-    return (
+    # A word of more documents stays below ``generalise_at`` even if all documents with the identifier hold it.
+    most = (F.col("with_entity") + smoothing * F.col("chance")) / F.pow("chance", F.lit(1 - generalise_at)) - smoothing
+    # Less common words than one in a thousand documents need no list.
+    limit = entities.agg(F.greatest(F.max(most), F.max("documents") / 1000).alias("most"))
+    common = stored(words.crossJoin(F.broadcast(limit)).where(F.col("with_term") > F.col("most") + 1e-6).select("term"), "common-words")
+    together = (
+        found.select("entities", F.explode(F.array_distinct(F.transform("terms", lambda t: t.term))).alias("term"))
+        .join(F.broadcast(common), "term", "left_anti")
+        .select("term", F.explode("entities").alias("entity"))
+        .groupBy("entity", "term")
+        .agg(F.count("*").alias("both"))
+    )
+    given_term = (F.col("both") + smoothing * F.col("chance")) / (F.col("with_term") + smoothing)
+    revealing = (
         words.join(together, "term")
         .join(entities, "entity")
-        .crossJoin(F.broadcast(size))
-        .where(information > 0)
-        .select("entity", "term", share.alias("share"))
+        .select("entity", "term", (1 - F.ln(given_term) / F.ln("chance")).alias("share"))
         .where(F.col("share") >= generalise_at)
     )
+    return revealing, common
 
 
 def find_personal_data(
@@ -118,15 +126,14 @@ def find_personal_data(
     text_col: str = "text",
     remove_at: float = 0.95,
     generalise_at: float = 0.75,
-    support: int = 3,
-    reach: int = 60,
+    smoothing: float = 1.0,
 ) -> DataFrame:
     """Personal data of every row's whole text: the id column and ``spans``, an array of spans.
 
     Kinds: ``email``, ``ip``, ``card``, ``phone``, and for words that reveal
-    one of these nearby ``remove`` or ``generalise``.  Words are judged when
-    they occur within ``reach`` characters of the same identifier in at least
-    ``support`` documents.
+    one of these ``remove`` or ``generalise``, wherever they stand in a document
+    that holds it.  Every word of three letters or more is judged, as if it had
+    occurred in ``smoothing`` further documents without regard to the identifier.
 
     There is one output row per input row, also for repeated rows, which count
     as documents of their own.  A null or empty text has no spans; null ids
@@ -137,16 +144,18 @@ def find_personal_data(
     found = stored(
         base.select(
             F.monotonically_increasing_id().alias("row"), "id", "base",
-            F.when(F.size("base") > 0, _terms_near(F.col("text"), F.col("base"), reach))
-            .otherwise(F.array().cast(NEAR)).alias("near"),
+            _entities(F.col("base")).alias("entities"),
+            F.when(F.size("base") > 0, _terms(F.col("text"), F.col("base")))
+            .otherwise(F.array().cast(TERMS)).alias("terms"),
         ),
         "personal-data",
     )
-    revealing = _revealing_pairs(docs, found, text, generalise_at, support)
+    revealing, common = _revealing_pairs(docs, found, text, generalise_at, smoothing)
     kind = F.when(F.col("share") >= remove_at, "remove").otherwise("generalise")
     terms = (
-        found.select("row", F.explode("near").alias("n"))
-        .select("row", "n.*")
+        found.select("row", "entities", F.inline("terms"))
+        .join(F.broadcast(common), "term", "left_anti")
+        .select("row", "term", "start", "end", F.explode("entities").alias("entity"))
         .join(revealing, ["entity", "term"])
         .groupBy("row", "start", "end", "term")
         .agg(F.max("share").alias("share"))
@@ -161,7 +170,7 @@ def find_personal_data(
         )
     )
     spans = F.concat("base", F.coalesce("terms", F.array().cast(f"array<{SPAN}>")))
-    return found.join(terms, "row", "left").select(F.col("id").alias(id_col), F.sort_array(spans).alias("spans"))
+    return found.drop("terms").join(terms, "row", "left").select(F.col("id").alias(id_col), F.sort_array(spans).alias("spans"))
 
 
 def redacted(text: Column, spans: Column) -> Column:
