@@ -20,9 +20,14 @@ from flowsieve.llm.tables import read, stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told; those without any letters go."""
+    """Documents whose language can be told: one that is more probable than all others together.
+
+    Where no document has a language to learn from, all with letters stay.
+    """
     model = fit_languages(docs, vocabulary_path())
-    return docs.where(language_of(F.col("text"), model)["lang"] != "und")
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.where(language_of(F.col("text"), model)["score"] > 0.5)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

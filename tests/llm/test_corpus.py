@@ -140,6 +140,18 @@ def test_rare_languages_are_known(spark):
     assert [r[1] for r in found.collect()] == ["xx", "yy"]
 
 
+def test_language_stage_without_labels_keeps_texts_with_letters(spark):
+    docs = frame(spark, ["some words", "é", "12 34", "", None]).withColumn("lang", F.lit(None).cast("string"))
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {0, 1}
+
+
+def test_language_stage_drops_texts_that_fit_several_languages(spark):
+    rows = [(0, "aeiou stuoi", "xx"), (1, "bkrzw yzwbk", "yy"), (2, "krzwb", "zz"), (3, "q", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    left = {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()}
+    assert {0, 1} <= left and 3 not in left
+
+
 def test_forward_algorithm_sums_all_segmentations():
     pieces = Pieces(vocabulary_path())
     chances = np.random.default_rng(1).dirichlet(np.ones(pieces.size))[:, None]
