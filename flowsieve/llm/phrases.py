@@ -1,10 +1,12 @@
 """Phrases whose words occur together more often than chance, by language.
 
 Texts are mined in shards.  A phrase with ``min_count`` occurrences in all texts
-has at least its proportional share of them in some shard, so phrases below
-that share in every shard need not be counted.  The rest are the candidates;
-a second pass over all texts counts them exactly.  Within a shard phrases grow
-word by word: both parts of a longer phrase must have been kept.
+has more than a proportional allowance of them in some shard, so phrases within
+the allowance of every shard need not be counted.  Of the rest, those that could
+still reach ``min_count`` if they used up the allowance of all other shards are
+the candidates; a second pass over all texts counts them exactly.  Within a
+shard phrases grow word by word: both parts of a longer phrase must have been
+kept.
 """
 
 from __future__ import annotations
@@ -66,11 +68,12 @@ class Shard:
         words = np.concatenate(self.numbers)
         self.numbers = [words]
         keys = pd.util.hash_array(np.array([*self.number_of, self.lang.encode()], dtype=object), categorize=False)
-        codes, number = words.astype(np.int64), np.zeros(0, dtype=np.int64)
+        codes = words
         places = np.flatnonzero(words != self.end)
         for n in range(1, LONGEST + 1):
-            _, first, same, counts = np.unique(codes[places], return_index=True, return_inverse=True, return_counts=True)
-            first = places[first]
+            same, found = pd.factorize(codes[places])
+            counts, first = np.bincount(same, minlength=len(found)), np.zeros(len(found), dtype=np.int64)
+            first[same[::-1]] = places[::-1]
             hashes = np.full(len(first), keys[-1])
             for i in range(n):
                 hashes = hashes * MULTIPLIER + keys[words[first + i]]
@@ -78,10 +81,10 @@ class Shard:
             kept = wanted(counts, slots)
             yield n, first[kept], counts[kept], slots[kept]
             # A phrase of n + 1 words is two phrases of n words, one place apart.
-            number = np.full(len(words) + 1, -1)
+            number = np.full(len(words) + 1, -1, dtype=np.int32)
             number[places] = np.where(kept, np.cumsum(kept) - 1, -1)[same]
             places = np.flatnonzero((number[:-1] >= 0) & (number[1:] >= 0))
-            codes = number[:-1] * int(kept.sum()) + number[1:]
+            codes = number[:-1].astype(np.int64) * int(kept.sum()) + number[1:]
 
     def named(self, n: int, first: np.ndarray) -> list[str]:
         names, words = list(self.number_of), self.numbers[0]
@@ -102,23 +105,29 @@ def _shards(batches: Iterator[pd.DataFrame]) -> Iterator[Shard]:
 
 
 def _candidates(texts: DataFrame, min_count: int) -> np.ndarray:
-    """One bit for each slot that holds a phrase frequent in some shard."""
-    sizes = {row.lang: row.size for row in texts.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("size")).collect()}
+    """One bit for each slot that holds a phrase which may have ``min_count`` occurrences."""
+    sizes = texts.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("size")).collect()  # one row per language
+    number_of = {row.lang: (i, max(1, row["size"])) for i, row in enumerate(sizes)}
 
     def mine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for shard in _shards(batches):
-            least = -(-min_count * shard.size // max(1, sizes[shard.lang]))
-            for _, _, _, slots in shard.phrases(lambda counts, _: counts >= least):
-                yield pd.DataFrame({"slot": slots.astype(np.int64)})
+            lang, size = number_of[shard.lang]
+            allowance = max(0, -(-min_count * shard.size // size) - 1)
+            yield pd.DataFrame({"lang": [lang], "slot": [-1], "more": [allowance]})
+            for _, _, counts, slots in shard.phrases(lambda counts, _: counts > allowance):
+                yield pd.DataFrame({"lang": lang, "slot": slots.astype(np.int64), "more": counts - allowance})
+
+    mined = texts.mapInPandas(mine, "lang int, slot int, more long")
+    sums = stored(mined.groupBy("lang", "slot").agg(F.sum("more").alias("more")), "phrase-candidates")
+    lacking = sums.where("slot < 0").select("lang", (F.lit(min_count) - F.col("more")).alias("lacking"))
+    frequent = sums.where("slot >= 0").join(F.broadcast(lacking), "lang").where("more >= lacking")
 
     def packed(rows: pd.DataFrame) -> pd.DataFrame:
         slots, bits = rows["slot"].to_numpy(), np.zeros(1 << SLOTS_A_ROW, dtype=bool)
         bits[slots & (len(bits) - 1)] = True
         return pd.DataFrame({"nth": slots[:1] >> SLOTS_A_ROW, "bits": [np.packbits(bits).tobytes()]})
 
-    rows = texts.mapInPandas(mine, "slot long").distinct().groupBy(F.shiftright("slot", SLOTS_A_ROW)).applyInPandas(
-        packed, "nth long, bits binary"
-    )
+    rows = frequent.select("slot").groupBy(F.shiftright("slot", SLOTS_A_ROW)).applyInPandas(packed, "nth long, bits binary")
     table = np.zeros((1 << (SLOT_BITS - SLOTS_A_ROW), 1 << (SLOTS_A_ROW - 3)), dtype=np.uint8)
     for row in rows.toLocalIterator():  # the table's size is fixed
         table[row.nth] = np.frombuffer(row.bits, dtype=np.uint8)
