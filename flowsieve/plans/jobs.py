@@ -9,11 +9,8 @@ that publish tables write below the session's checkpoint folder.
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from flowsieve.functions.columns import edge_key, numeric_or_zero
 from flowsieve.operators import baseline as bl
@@ -32,6 +29,7 @@ from flowsieve.plans import evaluation as ev
 from flowsieve.plans.attacks import alerts_by_attack, metrics_after, scores_by_method
 from flowsieve.plans.baseline import baseline_with_ids, prepare_baseline, sizes_by_cutoff
 from flowsieve.plans.detectors import burst_anomalies
+from flowsieve.plans.grid_evaluation import evaluate_grid
 from flowsieve.plans.reports import grid_report_frames, load_grid_runs, publish_merged_runs
 from flowsieve.plans.training import EncoderSettings, encoder_frame, history_frame
 from flowsieve.sources import flows as fl
@@ -399,50 +397,19 @@ def fused_method_runs(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SE
     """Metrics of the fused detector for every encoder setting and cluster count of the grid."""
     settings = _settings(spark, data_dir)
     runs = enc.detector_runs(spark, data_dir, seed, cut_off, enc.encoder_settings_grid(settings),
-                             ev.grid_ks(settings), "unsw", with_burst=False)
+                             ev.grid_ks(settings))
     return runs.where(F.col("method") == "fused").select(
         F.lit(seed).cast("long").alias("seed"), "cut_off", "embedding_dim", "temperature", "batch_size", "k", "auroc",
         "aupr", "threshold", "accuracy", "precision", "recall", "f1", "percentile",
     )
 
 
-def dense_run_order(table: DataFrame) -> DataFrame:
-    """Number runs in grid order.  The table has one row per run, so its size
-    is fixed by the grid's parameters, not by the data; one ordered window is fine."""
-    w = Window.orderBy("_block", "method", F.col("embedding_dim").asc_nulls_first(),
-                       "temperature", "batch_size", F.col("k_skmeans").asc_nulls_first())
-    return table.withColumn("run_order", (F.row_number().over(w) - 1).cast("long")).drop("_block")
-
-
-def grid_evaluation(spark: SparkSession, data_dir: str, training: dict | None = None) -> DataFrame:
+def grid_evaluation(spark: SparkSession, data_dir: str, training: dict | None = None, out: str | None = None) -> DataFrame:
     """The whole grid over netflow: per seed and cut-off one burst run, and an
     embedding and a fused run per encoder setting and k; publishes the runs
     and writes the three reports.  Returns the run table.
 
     ``training`` overrides encoder training options that the grid does not
-    set (for example ``{"epochs": 30}``)."""
-    out = scratch_dir(spark, "grid-evaluation")
-    settings = _settings(spark, data_dir)
-    encoders = [replace(s, **(training or {})) for s in enc.encoder_settings_grid(settings)]
-    ks = ev.grid_ks(settings)
-    order = 0
-    for seed in ev.grid_seeds(settings):
-        for cut_off in ev.grid_cut_offs(settings, in_order=True):
-            runs = enc.detector_runs(spark, data_dir, seed, cut_off, encoders, ks, "unsw")
-            runs = runs.withColumns({"seed": F.lit(seed).cast("long"), "_block": F.lit(order)})
-            runs.write.mode("append").parquet(f"{out}/runs")
-            order += 1
-    runs = spark.read.parquet(f"{out}/runs")
-    table = runs.select(
-        F.lit(0).cast("long").alias("experiment_id"), F.lit("unsw").alias("dataset"), F.lit(0).alias("shard"),
-        "seed", "method", "cut_off", "embedding_dim", "temperature", "batch_size",
-        F.col("k").alias("k_skmeans"), F.lit(None).cast("int").alias("k_odaes"),
-        F.col("auroc").alias("AUROC"), F.col("aupr").alias("AUPR"), F.col("accuracy").alias("ACC"),
-        F.col("precision").alias("Precision"), F.col("recall").alias("Recall"), F.col("f1").alias("F1"),
-        F.col("percentile").alias("f1_percentile"), "_block",
-    )
-    table = dense_run_order(table)
-    table.write.mode("overwrite").parquet(f"{out}/all_runs")
-    published = spark.read.parquet(f"{out}/all_runs")
-    write_reports(spark, grid_report_frames(published), f"{out}/reports")
-    return published
+    set (for example ``{"epochs": 30}``).  Give ``out``, a folder, to take up
+    an evaluation that was stopped."""
+    return evaluate_grid(spark, data_dir, _settings(spark, data_dir), out or scratch_dir(spark, "grid-evaluation"), training)

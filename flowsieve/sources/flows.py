@@ -9,7 +9,6 @@ before them.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,20 +16,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowsieve.functions.columns import edge_key
+from flowsieve.workspace import exists
 
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def _check_exists(spark: SparkSession, path: str) -> None:
-    if "://" not in path and not os.path.exists(path):
-        raise FileNotFoundError(f"input not found: {path}")
-
-
 def read_table(spark: SparkSession, path: str, row_no: str | None = None) -> DataFrame:
     """Read a Parquet table; with ``row_no`` add its 0-based position in file order."""
-    _check_exists(spark, path)
+    if not exists(spark, path):
+        raise FileNotFoundError(f"input not found: {path}")
     df = spark.read.parquet(path)
     if row_no is None:
         return df
