@@ -2,124 +2,146 @@
 
 Flows arrive as files of rows carrying their position in the stream
 (``row_no``).  Each micro-batch is scored exactly like one chunk of the
-arrival-order scorer: a global clock that only advances, per-edge counters
+arrival-order scorer: a global clock that only advances, counters per edge
 carried across batches, and the run rewrite confined to the batch, so emitted
 scores are never revised.
 
-Why ``foreachBatch`` rather than keyed state: the clock is a running maximum
-over *all* edges in arrival order, which a per-key state function cannot see.
-Inside ``foreachBatch`` the batch is an ordinary DataFrame, so the batch
-operators apply unchanged, and the state is two tables per batch:
+Two stateful steps follow one another in one streaming query:
 
-* ``state/v=<batch>/edges``  -- (src, dst, last_clock, a, s, t) per edge seen;
-* ``state/v=<batch>/clock``  -- one row, the clock after the batch.
+* ``ArrivalClock`` passes over the rows of a batch in order and gives them the
+  clock.  The clock is one sequence for all edges, so one task does this; it
+  sees four columns of one batch and keeps a single number;
+* ``EdgeScores`` keeps each edge's counters in Spark's state store, of which a
+  batch reads and writes the edges that occur in it, however many there are.
 
-A batch reads the latest committed version, writes version ``<batch>`` and its
-output ``out/batch=<batch>`` with overwrite, then a commit marker.  Replaying a
-batch after a failure recomputes the same version from the same inputs, so the
-sink is idempotent and a restart neither rescores nor double counts.  The
-streaming checkpoint records which files were consumed.
+State and stream position are checkpointed together and the file sink lists
+only finished batches, so a restart neither rescores nor double counts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-
-from flowsieve.operators.arrival import arrival_clock, arrival_counters, rewrite_runs
-
-STATE_SCHEMA = "src string, dst string, last_clock long, a long, s long, t long"
-OUTPUT_COLUMNS = ("row_no", "tick", "raw_score")
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _committed_versions(spark: SparkSession, state_dir: str) -> list[int]:
-    fs, p = _fs(spark, state_dir)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("_committed_v="):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
-def _mark_committed(spark: SparkSession, state_dir: str, version: int) -> None:
-    fs, _ = _fs(spark, state_dir)
-    jvm = spark.sparkContext._jvm
-    fs.create(jvm.org.apache.hadoop.fs.Path(f"{state_dir}/_committed_v={version}"), True).close()
-
-
-class BurstStreamScorer:
-    """The ``foreachBatch`` function of the streaming burst scorer."""
-
-    def __init__(self, state_dir: str, output_dir: str):
-        self.state_dir = state_dir.rstrip("/")
-        self.output_dir = output_dir.rstrip("/")
-
-    def _previous(self, spark: SparkSession, batch_id: int) -> tuple[DataFrame | None, int]:
-        versions = [v for v in _committed_versions(spark, self.state_dir) if v < batch_id]
-        if not versions:
-            return None, 1
-        v = versions[-1]
-        edges = spark.read.parquet(f"{self.state_dir}/v={v}/edges")
-        clock = spark.read.parquet(f"{self.state_dir}/v={v}/clock").first()["clock"]
-        return edges, int(clock)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prior, start_clock = self._previous(spark, batch_id)
-        rows = batch.select("row_no", F.col("source_ip").alias("src"), F.col("destination_ip").alias("dst"),
-                            F.col("timestamp").alias("tick"))
-        # The whole micro-batch is one chunk: its runs never reach another batch.
-        clocked = arrival_clock(rows, "row_no", "tick", chunk_rows=1 << 62, start_clock=start_clock)
-        counted = arrival_counters(clocked, "src", "dst", "row_no", prior=prior)
-        scored = rewrite_runs(counted).persist()
-        try:
-            scored.select("row_no", F.col("clock").alias("tick"), "raw_score") \
-                .write.mode("overwrite").parquet(f"{self.output_dir}/batch={batch_id}")
-            last = Window.partitionBy("src", "dst").orderBy(F.col("row_no").desc())
-            touched = scored.withColumn("_r", F.row_number().over(last)).where(F.col("_r") == 1).select(
-                "src", "dst", F.col("clock").alias("last_clock"), "a", "s", "t"
-            )
-            if prior is not None:
-                untouched = prior.join(touched.select("src", "dst"), ["src", "dst"], "left_anti")
-                state = touched.unionByName(untouched.select(*touched.columns))
-            else:
-                state = touched
-            state.write.mode("overwrite").parquet(f"{self.state_dir}/v={batch_id}/edges")
-            clock = scored.agg(F.max("clock").alias("clock")).first()["clock"]
-            spark.createDataFrame([(int(max(start_clock, clock or start_clock)),)], "clock long") \
-                .write.mode("overwrite").parquet(f"{self.state_dir}/v={batch_id}/clock")
-            _mark_committed(spark, self.state_dir, batch_id)
-        finally:
-            scored.unpersist()
+from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
+
+OUTPUT = "row_no long, tick long, raw_score double"
+CLOCKED = "row_no long, src string, dst string, clock long, run long"
+#: Stateful streams keep the number of state partitions that they began with.
+STATE_PARTITIONS = 16
+
+
+class ArrivalClock(StatefulProcessor):
+    """Adds ``clock``, the largest tick so far but at least 1, and ``run``, which numbers stretches of equal ticks."""
+
+    def init(self, handle) -> None:
+        self.clock = handle.getValueState("clock", "clock long")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timer_values) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(rows)).sort_values("row_no")
+        start = self.clock.get()[0] if self.clock.exists() else 1
+        batch["clock"] = batch["tick"].cummax().clip(lower=start)
+        batch["run"] = (batch["tick"] != batch["tick"].shift()).cumsum()
+        self.clock.update((int(batch["clock"].iloc[-1]),))
+        yield batch[["row_no", "src", "dst", "clock", "run"]]
+
+    def close(self) -> None:
+        pass
+
+
+def chi_square(a: np.ndarray, s: np.ndarray, t: np.ndarray) -> np.ndarray:
+    """The burst statistic of counts in a tick (a), so far (s) and active ticks so far (t); 0 in the first tick."""
+    excess = (a - s / t) * t
+    return np.where(t == 1, 0.0, excess * excess / (s * np.maximum(t - 1.0, 1.0)))
+
+
+class EdgeCounters:
+    """An edge's last clock tick and its counters a, s and t, kept in the state store."""
+
+    SCHEMA = "clock long, a long, s long, t long"
+
+    def __init__(self, handle):
+        self.state = handle.getValueState("counters", self.SCHEMA)
+
+    def score(self, rows: pd.DataFrame) -> np.ndarray:
+        """Scores the edge's rows of one batch, sorted by position; all rows of a run take its last score."""
+        last, a, s, t = self.state.get() if self.state.exists() else (0, 0, 0, 0)
+        clock, run = rows["clock"].to_numpy(), rows["run"].to_numpy()
+        opens = np.diff(clock, prepend=last) != 0
+        place = np.arange(1, len(clock) + 1)
+        # Rows before the first new tick go on counting in the edge's last one.
+        counts = place - np.maximum.accumulate(np.where(opens, place - 1, -a))
+        totals, ticks = s + place, t + np.cumsum(opens)
+        self.state.update(tuple(int(x[-1]) for x in (clock, counts, totals, ticks)))
+        scores = chi_square(counts, totals, ticks)
+        return scores[np.searchsorted(run, run, side="right") - 1]
+
+
+class EdgeScores(StatefulProcessor):
+    """Burst scores of the rows of one edge."""
+
+    def init(self, handle) -> None:
+        self.counters = EdgeCounters(handle)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timer_values) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(rows)).sort_values("row_no")
+        yield pd.DataFrame({"row_no": batch["row_no"], "tick": batch["clock"], "raw_score": self.counters.score(batch)})
+
+    def close(self) -> None:
+        pass
+
+
+def flow_stream(spark: SparkSession, source_dir: str, schema: str, files_per_trigger: int = 1) -> DataFrame:
+    """The flow files under ``source_dir`` as a stream, oldest first."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
+
+
+def with_clock(stream: DataFrame) -> DataFrame:
+    """(row_no, src, dst, clock, run) of a stream of netflow rows."""
+    rows = stream.select("row_no", F.col("source_ip").alias("src"), F.col("destination_ip").alias("dst"),
+                         F.col("timestamp").alias("tick"), F.lit(0).alias("all"))
+    return rows.groupBy("all").transformWithStateInPandas(ArrivalClock(), CLOCKED, "append", "none")
+
+
+@contextmanager
+def _settings(spark: SparkSession, **values: str):
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value) if value is not None else spark.conf.unset(key)
+
+
+def start_stateful(scored: DataFrame, work_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Start writing a stream to ``<work_dir>/out``, its state and position to ``<work_dir>/checkpoint``."""
+    writer = scored.writeStream.format("parquet").option("path", f"{work_dir}/out") \
+        .option("checkpointLocation", f"{work_dir}/checkpoint")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    # A query keeps the settings that it is started with.
+    provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    with _settings(scored.sparkSession, **{"spark.sql.streaming.stateStore.providerClass": provider,
+                                           "spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}):
+        return writer.start()
 
 
 def start_burst_stream(spark: SparkSession, source_dir: str, schema: str, work_dir: str,
                        files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Start scoring the flow files under ``source_dir``.
+    """Start scoring the flow files under ``source_dir``, ``files_per_trigger`` per micro-batch.
 
-    ``work_dir`` holds the streaming checkpoint, the edge state and the output
-    (``<work_dir>/out``, one folder per batch).  Files are consumed oldest
-    first, ``files_per_trigger`` per micro-batch.
+    Started again with the same ``work_dir``, the stream goes on where it stopped.
     """
-    stream = (
-        spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
-    )
-    scorer = BurstStreamScorer(f"{work_dir}/state", f"{work_dir}/out")
-    writer = stream.writeStream.foreachBatch(scorer).option("checkpointLocation", f"{work_dir}/checkpoint")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    clocked = with_clock(flow_stream(spark, source_dir, schema, files_per_trigger))
+    scored = clocked.groupBy("src", "dst").transformWithStateInPandas(EdgeScores(), OUTPUT, "append", "none")
+    return start_stateful(scored, work_dir, available_now)
 
 
 def stream_output(spark: SparkSession, work_dir: str) -> DataFrame:
     """All rows the stream has emitted: (row_no, tick, raw_score)."""
-    return spark.read.parquet(f"{work_dir}/out").select(*OUTPUT_COLUMNS)
+    return spark.read.schema(OUTPUT).parquet(f"{work_dir}/out")

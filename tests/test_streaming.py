@@ -1,10 +1,17 @@
 """Streaming burst scores: same as the arrival-order scorer, and restart-safe."""
 
+import math
 import os
 import random
+import tempfile
+
+import pytest
+from pyspark.sql import functions as F
 
 from flowsieve.operators.arrival import burst_scores_arrival
+from flowsieve.plans.detectors import baseline_burst_reference
 from flowsieve.streaming.burst_stream import start_burst_stream, stream_output
+from flowsieve.streaming.incidents import alerts_above, incidents, start_incident_stream
 
 SCHEMA = "row_no long, source_ip string, destination_ip string, timestamp long"
 
@@ -58,3 +65,43 @@ def test_stream_equals_chunked_arrival_and_survives_restart(spark, tmp_path):
     assert len(got) == len(rows) and got.keys() == want.keys()
     for k, (tick, score) in want.items():
         assert got[k][0] == tick and abs(got[k][1] - score) < 1e-9
+
+
+def _incidents(scored, reference, max_p):
+    """Incidents from scored rows (src, dst, tick, score), row by row."""
+    n = sum(a for _, a in reference)
+    p_of = {x: (sum(a for v, a in reference if v >= x) + 1) / (n + 1) for x in {score for *_, score in scored}}
+    alerts = {}
+    for src, dst, tick, score in scored:
+        if p_of[score] <= max_p:
+            alerts.setdefault((src, dst), {}).setdefault(tick, []).append(-math.log(p_of[score]))
+    out = set()
+    for (src, dst), by_tick in alerts.items():
+        for first in (t for t in by_tick if t - 1 not in by_tick):
+            last = first
+            while last + 1 in by_tick:
+                last += 1
+            found = [p for t in range(first, last + 1) for p in by_tick[t]]
+            out.add((src, dst, first, last, len(found), round(max(found), 9)))
+    return out
+
+
+@pytest.mark.parametrize("max_p", [0.05, 0.3])
+def test_incidents_survive_a_restart(spark, small_dir, max_p):
+    flows = spark.read.parquet(f"{small_dir}/netflow.parquet").select("source_ip", "destination_ip", "timestamp").collect()
+    rows = [(i, *r) for i, r in enumerate(flows)]
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    per_file, stop = 700, 1400
+    for part in (rows[:stop], rows[stop:]):
+        _stage(spark, part, f"{work}/source", 0 if part[0][0] == 0 else 2, per_file)
+        start_incident_stream(spark, small_dir, f"{work}/source", SCHEMA, f"{work}/run", max_p=max_p).awaitTermination()
+    scores = _expected(spark, rows, per_file)
+    reference = [(r.raw_score, r.a) for r in baseline_burst_reference(spark, small_dir, "unsw").collect()]
+    want = _incidents([(src, dst, *scores[i]) for i, src, dst, _ in rows], reference, max_p)
+    assert want and {(*r[:5], round(r[5], 9)) for r in incidents(spark, f"{work}/run").collect()} == want
+
+
+def test_bound_of_alerts(spark):
+    reference = spark.createDataFrame([(0.0, 6), (1.0, 2), (3.0, 1)], "raw_score double, a long")
+    assert [alerts_above(reference, p) for p in (0.05, 0.1, 0.2, 0.4, 1.0)] == [math.inf, 3.0, 1.0, 0.0, -math.inf]
+    assert alerts_above(reference.where(F.lit(False)), 1.0) == math.inf
