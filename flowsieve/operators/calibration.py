@@ -5,12 +5,16 @@ A raw score x is calibrated against a reference sample as
 number of reference scores >= x.  This is an as-of lookup of x in the
 descending cumulative histogram of the reference.  It is computed as one
 ordered pass over the union of the distinct test values and the reference
-histogram (see ``running_totals``), never as a range join.
+histogram (see ``running_totals``), never as a range join.  Rows then look up
+their score in that table; scores that many rows share, such as 0 for every
+first burst, are sent to all tasks, so that their rows need not meet in one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,6 +55,35 @@ def calibration_table(
     )
 
 
+#: A score is common if more than one in so many rows has it, so there are fewer common scores than this.
+COMMON = 1_000
+
+
+def look_up(rows: DataFrame, table: DataFrame, keys: dict[str, str], out: Sequence[str]) -> DataFrame:
+    """Add the columns ``out`` of ``table`` to every row; ``keys`` maps columns of ``rows`` to those of ``table``.
+
+    ``table`` has each combination of keys once; rows without a match get nulls.
+    """
+    own = [F.col(c) for c in keys]
+    total = rows.agg(F.count(F.lit(1)).alias("_rows"))
+    counted = rows.groupBy(*[c.alias(f"_k{i}") for i, c in enumerate(own)]).agg(F.count(F.lit(1)).alias("_n"))
+    common = counted.join(F.broadcast(total), F.col("_n") * COMMON > F.col("_rows")).drop("_n", "_rows")
+    entries = table.select(*[F.col(c).alias(f"_t{i}") for i, c in enumerate(keys.values())], F.struct(*out).alias("_found"))
+    frequent = common.join(
+        entries, reduce(and_, [F.col(f"_k{i}").eqNullSafe(F.col(f"_t{i}")) for i in range(len(keys))])
+    ).select(*[f"_k{i}" for i in range(len(keys))], F.col("_found").alias("_known"))
+    # Fewer than COMMON rows by what common means.
+    first = rows.join(F.broadcast(frequent), reduce(and_, [c.eqNullSafe(F.col(f"_k{i}")) for i, c in enumerate(own)]), "left")
+    # Rows that have found theirs are dealt out by a salt that no entry has.
+    salt = F.when(F.col("_known").isNotNull(), 1 + F.pmod(F.xxhash64(*rows.columns), F.lit(COMMON))).otherwise(F.lit(0))
+    same = [c.eqNullSafe(F.col(f"_t{i}")) for i, c in enumerate(own)]
+    found = first.withColumn("_salt", salt).join(
+        entries.withColumn("_unsalted", F.lit(0).cast("long")), reduce(and_, same) & (F.col("_salt") == F.col("_unsalted")), "left"
+    )
+    values = F.coalesce("_known", "_found")
+    return found.select(*rows.columns, *[values[c].alias(c) for c in out])
+
+
 def calibrate(
     test: DataFrame,
     score: str,
@@ -69,11 +102,8 @@ def calibrate(
     ref_cols = [*g, F.col(ref_score).alias("_v")] + ([F.col(ref_weight)] if ref_weight else [])
     ref = reference.select(*ref_cols)
     values = test.select(*g, F.col(score).alias("_v"))
-    table = calibration_table(values, ref, g, "_v", ref_weight).select(
-        *[F.col(c).alias(f"_g_{c}") for c in g], "_v", F.col("calibrated").alias(out)
-    )
-    cond = [F.col(c).eqNullSafe(F.col(f"_g_{c}")) for c in g] + [F.col(score) == F.col("_v")]
-    return test.join(table, cond, "left").drop("_v", *[f"_g_{c}" for c in g])
+    table = materialize(calibration_table(values, ref, g, "_v", ref_weight).withColumnRenamed("calibrated", out))
+    return look_up(test, table, {**{c: c for c in g}, score: "_v"}, [out])
 
 
 def fuse(left: Column, right: Column) -> Column:

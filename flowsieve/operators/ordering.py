@@ -1,25 +1,34 @@
 """Ordered computations that stay parallel.
 
 A window ordered over a whole table (``Window.orderBy`` without a partition)
-runs in a single task.  The helpers here split the order into range buckets,
-run the window inside each bucket, and add the totals of the buckets that come
-before.  The buckets only balance the work: results are exact whatever the
-bucket boundaries are.
+runs in a single task.  The helpers here let Spark sort the table over all
+tasks, whose number follows from its size, work inside each sorted partition,
+and add the totals of the partitions that come before.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
+from flowsieve.workspace import materialize
 
 
-def _bucket_of(value: Column, bounds: Column) -> Column:
-    """Number of boundaries strictly below ``value``; equal values share a bucket."""
-    return F.aggregate(bounds, F.lit(0), lambda acc, b: acc + F.when(b < value, 1).otherwise(0))
+def in_sorted_parts(df: DataFrame, *order: Column) -> DataFrame:
+    """``df`` sorted, with ``_part``, the number of its sorted partition, and ``_local``, the row's place in it.
+
+    Spark draws the partitions' borders from all sort columns, so rows that
+    agree in the first are still spread where a later one differs.  The table
+    is stored, so that every use sees the same partitions.
+    """
+    return materialize(
+        df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id())
+        .withColumns({"_part": F.shiftright("_id", 33), "_local": F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))}).drop("_id")
+    )
 
 
 def running_totals(
@@ -28,7 +37,6 @@ def running_totals(
     sum_cols: Sequence[str],
     group_cols: Sequence[str] = (),
     descending: bool = True,
-    buckets: int = DEFAULT_BUCKETS,
     suffix: str = "_cum",
     tie_col: str | None = None,
 ) -> DataFrame:
@@ -41,67 +49,32 @@ def running_totals(
     ``descending`` the sum at value v covers every value >= v, otherwise every
     value <= v.  Adds a column ``<name><suffix>`` per summed column.
 
-    Bucket boundaries are approximate quantiles of the order column per group;
-    each bucket is summed as a whole, the bucket totals are accumulated (a table
-    of groups x buckets rows), and the window runs within (group, bucket).
+    A large group spans several sorted partitions, a value with many ties too.
+    Their totals (one row per group and partition) are accumulated, and the
+    window runs within a group's part of a partition.
     """
-    group_cols = list(group_cols)
-    fractions = [i / buckets for i in range(1, buckets)]
-    if group_cols:
-        bounds = df.groupBy(*group_cols).agg(
-            F.percentile_approx(order_col, fractions, 10_000).alias("_bounds")
-        )
-        keyed = df.join(bounds, group_cols, "left")
-    else:
-        # One row of boundaries: a proven-small broadcast.
-        bounds = df.agg(F.percentile_approx(order_col, fractions, 10_000).alias("_bounds"))
-        keyed = df.crossJoin(F.broadcast(bounds))
-    bucket = F.coalesce(_bucket_of(F.col(order_col), F.col("_bounds")), F.lit(0))
-    keyed = keyed.withColumn("_bucket", bucket).drop("_bounds")
-
-    part = group_cols + ["_bucket"]
-    totals = keyed.groupBy(*part).agg(*[F.sum(c).alias(f"_tot_{c}") for c in sum_cols])
-    bucket_order = F.col("_bucket").desc() if descending else F.col("_bucket").asc()
-    w_prev = (
-        Window.partitionBy(*group_cols).orderBy(bucket_order)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    offsets = totals.select(
-        *part,
-        *[F.coalesce(F.sum(f"_tot_{c}").over(w_prev), F.lit(0)).alias(f"_off_{c}") for c in sum_cols],
+    groups = list(group_cols)
+    order = [F.col(order_col).desc() if descending else F.col(order_col).asc(), *([F.col(tie_col).asc()] if tie_col else [])]
+    placed = in_sorted_parts(df, *groups, *order)
+    before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy(*groups, "_part").orderBy("_local").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offsets = placed.groupBy(*groups, "_part").agg(*[F.sum(c).alias(c) for c in sum_cols]).select(
+        *[F.col(c).alias(f"_of_{c}") for c in (*groups, "_part")],
+        *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_off_{c}") for c in sum_cols],
     )
-    value_order = [F.col(order_col).desc() if descending else F.col(order_col).asc()]
-    if tie_col:
-        value_order.append(F.col(tie_col).asc())
-    w_in = (
-        Window.partitionBy(*part).orderBy(*value_order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in (*groups, "_part")])
+    sums = placed.withColumns({f"_sum_{c}": F.sum(c).over(within) for c in sum_cols})
+    return sums.join(offsets, same).select(
+        *df.columns, *[(F.col(f"_off_{c}") + F.col(f"_sum_{c}")).alias(f"{c}{suffix}") for c in sum_cols]
     )
-    out = keyed.join(offsets, part, "inner")
-    out = out.select(
-        *df.columns,
-        *[(F.col(f"_off_{c}") + F.sum(c).over(w_in)).alias(f"{c}{suffix}") for c in sum_cols],
-    )
-    return out
 
 
 def dense_index(df: DataFrame, order_col: str, out_col: str) -> DataFrame:
     """Number the distinct values of ``order_col`` from 0 in ascending order.
 
-    Strings compare by Unicode code point (Spark's binary string order).  The
-    values are range-partitioned and sorted by Spark, tagged with a
-    partition-local position, and the positions are shifted by the counts of the
-    partitions before them -- a table with one row per partition.  The sorted,
-    tagged table is checkpointed so that both uses see the same partitioning.
+    Strings compare by Unicode code point (Spark's binary string order).
     """
-    values = df.select(order_col).where(F.col(order_col).isNotNull()).distinct()
-    tagged = (
-        values.orderBy(order_col)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .withColumn("_part", F.shiftright(F.col("_mid"), 33))
-        .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
-        .checkpoint(eager=True)
-    )
+    tagged = in_sorted_parts(df.select(order_col).where(F.col(order_col).isNotNull()).distinct(), F.col(order_col))
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
