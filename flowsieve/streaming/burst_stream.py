@@ -1,10 +1,11 @@
 """Incremental burst scoring with Structured Streaming.
 
 Flows arrive as files of rows carrying their position in the stream
-(``row_no``).  Each micro-batch is scored exactly like one chunk of the
-arrival-order scorer: a global clock that only advances, counters per edge
-carried across batches, and the run rewrite confined to the batch, so emitted
-scores are never revised.
+(``row_no``) and are scored exactly like by the arrival-order scorer: a global
+clock that only advances, counters per edge carried across batches, and the run
+rewrite confined to chunks of ``chunk_rows``, so emitted scores are never revised.
+Scores do not depend on how many files a micro-batch takes, as long as no chunk
+is split between two; larger batches cost less per row.
 
 Two stateful steps follow one another in one streaming query:
 
@@ -29,6 +30,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
 
+from flowsieve.operators.arrival import CHUNK_ROWS
+
 OUTPUT = "row_no long, tick long, raw_score double"
 CLOCKED = "row_no long, src string, dst string, clock long, run long"
 #: Stateful streams keep the number of state partitions that they began with.
@@ -36,7 +39,10 @@ STATE_PARTITIONS = 16
 
 
 class ArrivalClock(StatefulProcessor):
-    """Adds ``clock``, the largest tick so far but at least 1, and ``run``, which numbers stretches of equal ticks."""
+    """Adds ``clock``, the largest tick so far but at least 1, and ``run``, which numbers stretches of equal ticks in a chunk."""
+
+    def __init__(self, chunk_rows: int):
+        self.chunk_rows = chunk_rows
 
     def init(self, handle) -> None:
         self.clock = handle.getValueState("clock", "clock long")
@@ -45,7 +51,8 @@ class ArrivalClock(StatefulProcessor):
         batch = pd.concat(list(rows)).sort_values("row_no")
         start = self.clock.get()[0] if self.clock.exists() else 1
         batch["clock"] = batch["tick"].cummax().clip(lower=start)
-        batch["run"] = (batch["tick"] != batch["tick"].shift()).cumsum()
+        chunk = batch["row_no"] // self.chunk_rows
+        batch["run"] = ((batch["tick"] != batch["tick"].shift()) | (chunk != chunk.shift())).cumsum()
         self.clock.update((int(batch["clock"].iloc[-1]),))
         yield batch[["row_no", "src", "dst", "clock", "run"]]
 
@@ -100,11 +107,11 @@ def flow_stream(spark: SparkSession, source_dir: str, schema: str, files_per_tri
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
 
 
-def with_clock(stream: DataFrame) -> DataFrame:
+def with_clock(stream: DataFrame, chunk_rows: int) -> DataFrame:
     """(row_no, src, dst, clock, run) of a stream of netflow rows."""
     rows = stream.select("row_no", F.col("source_ip").alias("src"), F.col("destination_ip").alias("dst"),
                          F.col("timestamp").alias("tick"), F.lit(0).alias("all"))
-    return rows.groupBy("all").transformWithStateInPandas(ArrivalClock(), CLOCKED, "append", "none")
+    return rows.groupBy("all").transformWithStateInPandas(ArrivalClock(chunk_rows), CLOCKED, "append", "none")
 
 
 @contextmanager
@@ -132,12 +139,13 @@ def start_stateful(scored: DataFrame, work_dir: str, available_now: bool = True)
 
 
 def start_burst_stream(spark: SparkSession, source_dir: str, schema: str, work_dir: str,
-                       files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
+                       files_per_trigger: int = 1, available_now: bool = True,
+                       chunk_rows: int = CHUNK_ROWS) -> StreamingQuery:
     """Start scoring the flow files under ``source_dir``, ``files_per_trigger`` per micro-batch.
 
     Started again with the same ``work_dir``, the stream goes on where it stopped.
     """
-    clocked = with_clock(flow_stream(spark, source_dir, schema, files_per_trigger))
+    clocked = with_clock(flow_stream(spark, source_dir, schema, files_per_trigger), chunk_rows)
     scored = clocked.groupBy("src", "dst").transformWithStateInPandas(EdgeScores(), OUTPUT, "append", "none")
     return start_stateful(scored, work_dir, available_now)
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
 
+from flowsieve.operators.arrival import CHUNK_ROWS
 from flowsieve.operators.calibration import calibrate
 from flowsieve.operators.ordering import running_totals
 from flowsieve.plans.detectors import baseline_burst_reference
@@ -75,7 +76,7 @@ class EdgeIncidents(StatefulProcessor):
 
 def start_incident_stream(spark: SparkSession, data_dir: str, source_dir: str, schema: str, work_dir: str,
                           cut_off: float = 1.0, max_p: float = 0.05, files_per_trigger: int = 1,
-                          available_now: bool = True) -> StreamingQuery:
+                          available_now: bool = True, chunk_rows: int = CHUNK_ROWS) -> StreamingQuery:
     """Start watching the flow files under ``source_dir`` for incidents.
 
     Scores are compared with those of the trusted baseline in ``data_dir``,
@@ -86,7 +87,7 @@ def start_incident_stream(spark: SparkSession, data_dir: str, source_dir: str, s
         reference = baseline_burst_reference(spark, data_dir, "unsw", cut_off)
         publish(reference.groupBy("raw_score").agg(F.sum("a").alias("a")), f"{work_dir}/reference")
     above = alerts_above(spark.read.parquet(f"{work_dir}/reference"), max_p)
-    clocked = with_clock(flow_stream(spark, source_dir, schema, files_per_trigger))
+    clocked = with_clock(flow_stream(spark, source_dir, schema, files_per_trigger), chunk_rows)
     found = clocked.groupBy("src", "dst").transformWithStateInPandas(EdgeIncidents(above), CHANGED, "append", "none")
     return start_stateful(found, work_dir, available_now)
 

@@ -55,11 +55,11 @@ def test_stream_equals_chunked_arrival_and_survives_restart(spark, tmp_path):
     per_file = 200
     source, work = str(tmp_path / "source"), str(tmp_path / "work")
     _stage(spark, rows[:400], source, 0, per_file)
-    start_burst_stream(spark, source, SCHEMA, work).awaitTermination()
+    start_burst_stream(spark, source, SCHEMA, work, chunk_rows=per_file).awaitTermination()
     assert stream_output(spark, work).count() == 400
     # A stopped stream picks up new files only, keeping its edge counters.
     _stage(spark, rows[400:], source, 2, per_file)
-    start_burst_stream(spark, source, SCHEMA, work).awaitTermination()
+    start_burst_stream(spark, source, SCHEMA, work, files_per_trigger=2, chunk_rows=per_file).awaitTermination()
     got = {r["row_no"]: (r["tick"], r["raw_score"]) for r in stream_output(spark, work).collect()}
     want = _expected(spark, rows, per_file)
     assert len(got) == len(rows) and got.keys() == want.keys()
@@ -92,9 +92,11 @@ def test_incidents_survive_a_restart(spark, small_dir, max_p):
     rows = [(i, *r) for i, r in enumerate(flows)]
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     per_file, stop = 700, 1400
-    for part in (rows[:stop], rows[stop:]):
+    for part, at_once in ((rows[:stop], 1), (rows[stop:], 5)):
         _stage(spark, part, f"{work}/source", 0 if part[0][0] == 0 else 2, per_file)
-        start_incident_stream(spark, small_dir, f"{work}/source", SCHEMA, f"{work}/run", max_p=max_p).awaitTermination()
+        start_incident_stream(
+            spark, small_dir, f"{work}/source", SCHEMA, f"{work}/run", max_p=max_p, files_per_trigger=at_once, chunk_rows=per_file
+        ).awaitTermination()
     scores = _expected(spark, rows, per_file)
     reference = [(r.raw_score, r.a) for r in baseline_burst_reference(spark, small_dir, "unsw").collect()]
     want = _incidents([(src, dst, *scores[i]) for i, src, dst, _ in rows], reference, max_p)
