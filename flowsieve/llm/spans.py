@@ -16,6 +16,11 @@ SPAN = "struct<start:bigint,kind_no:int,kind:string,end:bigint,text:string>"
 BLOCK = 256
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, also where ``use`` takes it several times or in a loop."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _sums_of_block(sizes: Column, before: Column) -> Column:
     empty = F.array().cast("array<bigint>")
     return F.aggregate(
@@ -31,16 +36,18 @@ def _sums_of_block(sizes: Column, before: Column) -> Column:
 
 def running_sums(sizes: Column) -> Column:
     """Running totals of an array, in blocks so that long arrays stay cheap."""
-    blocks = F.transform(
-        F.when(F.size(sizes) > 0, F.sequence(F.lit(0), F.floor((F.size(sizes) - 1) / BLOCK).cast("int"))).otherwise(
-            F.array().cast("array<int>")
-        ),
-        lambda b: F.slice(sizes, b * BLOCK + 1, BLOCK),
-    )
-    totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0).cast("bigint"), lambda a, x: a + x))
-    ends = _sums_of_block(totals, F.lit(0))
-    offsets = F.zip_with(ends, totals, lambda end, total: end - total)
-    return F.flatten(F.zip_with(blocks, offsets, _sums_of_block))
+    numbers = lambda sizes: F.when(
+        F.size(sizes) > 0, F.sequence(F.lit(0), F.floor((F.size(sizes) - 1) / BLOCK).cast("int"))
+    ).otherwise(F.array().cast("array<int>"))
+    in_blocks = lambda sizes: F.transform(numbers(sizes), lambda b: F.slice(sizes, b * BLOCK + 1, BLOCK))
+    total = lambda block: F.aggregate(block, F.lit(0).cast("bigint"), lambda a, x: a + x)
+
+    def summed(blocks: Column) -> Column:
+        totals = F.transform(blocks, total)
+        offsets = F.zip_with(_sums_of_block(totals, F.lit(0)), totals, lambda end, size: end - size)
+        return F.flatten(F.zip_with(blocks, offsets, _sums_of_block))
+
+    return once(once(sizes, in_blocks), summed)
 
 
 def find_spans(
@@ -58,20 +65,23 @@ def find_spans(
     texts are not searched.  Positions count what ``measure`` counts in a
     piece of text: code points, or words where matches begin and end at words.
     """
-    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.transform(F.split(text, pattern, -1), lambda piece: measure(piece).cast("bigint"))
-    steps = F.zip_with(F.slice(gaps, F.lit(1), F.size(matches)), matches, lambda gap, match: gap + measure(match))
-    found = F.zip_with(
-        running_sums(steps),
-        matches,
-        lambda end, match: F.struct(
-            (end - measure(match)).cast("bigint").alias("start"),
-            F.lit(kind_no).alias("kind_no"),
-            F.lit(kind).alias("kind"),
-            end.cast("bigint").alias("end"),
-            match.alias("text"),
-        ),
-    )
+
+    def placed(matches: Column) -> Column:
+        steps = F.zip_with(F.slice(gaps, F.lit(1), F.size(matches)), matches, lambda gap, match: gap + measure(match))
+        return F.zip_with(
+            running_sums(steps),
+            matches,
+            lambda end, match: F.struct(
+                (end - measure(match)).cast("bigint").alias("start"),
+                F.lit(kind_no).alias("kind_no"),
+                F.lit(kind).alias("kind"),
+                end.cast("bigint").alias("end"),
+                match.alias("text"),
+            ),
+        )
+
+    found = once(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), placed)
     kept = F.filter(found, lambda span: keep(span.text)) if keep else found
     return F.when(only_if, kept).otherwise(F.array().cast(f"array<{SPAN}>")).cast(f"array<{SPAN}>")
 
