@@ -29,7 +29,7 @@ IP_IN_RANGE = r"^0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(\.0*(25[0-5]|2[0-4][0-9]|
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 LETTERS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
-TERM = rf"(?<![^{LETTERS}])[^{LETTERS}]{{3,}}+"
+TERM = rf"(?<![^{LETTERS}])[^{LETTERS}]++"
 KINDS = ("email", "ip", "card", "phone")
 TERMS = "array<struct<term:string,start:bigint,end:bigint>>"
 
@@ -132,8 +132,8 @@ def find_personal_data(
 
     Kinds: ``email``, ``ip``, ``card``, ``phone``, and for words that reveal
     one of these ``remove`` or ``generalise``, wherever they stand in a document
-    that holds it.  Every word of three letters or more is judged, as if it had
-    occurred in ``smoothing`` further documents without regard to the identifier.
+    that holds it.  Every word is judged, as if it had occurred in ``smoothing``
+    further documents without regard to the identifier.
 
     There is one output row per input row, also for repeated rows, which count
     as documents of their own.  A null or empty text has no spans; null ids
