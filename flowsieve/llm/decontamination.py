@@ -11,6 +11,7 @@ both its question and its answer appear in the document.
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 from itertools import chain, repeat
 
@@ -32,11 +33,18 @@ FREQUENT = 0.3
 
 
 PUNCTUATION = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
+#: Thai to Lao, Myanmar, Khmer, kana and Chinese characters are written without spaces between words.
+WITHOUT_SPACES = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+#: Latin-1 signs, general and East Asian punctuation, and the full-width forms of ASCII punctuation.
+OTHER_PUNCTUATION = re.compile("[\u00a0-\u00a9\u00ab-\u00b4\u00b6-\u00b9\u00bb-\u00bf\u2000-\u206f\u3000-\u303f\u30fb\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]")
 
 
 def words_of(text: str | None) -> list[bytes]:
-    """Lower-case words as UTF-8, without ASCII punctuation."""
-    return (text or "").lower().encode("utf-8", "replace").translate(PUNCTUATION).split()
+    """Lower-case words as UTF-8, without punctuation; where a script has no spaces, each character is a word."""
+    text = (text or "").lower()
+    if not text.isascii():
+        text = WITHOUT_SPACES.sub(r" \g<0> ", OTHER_PUNCTUATION.sub(" ", text))
+    return text.encode("utf-8", "replace").translate(PUNCTUATION).split()
 
 
 def _shingles(words: list[bytes]) -> set[tuple[bytes, ...]]:

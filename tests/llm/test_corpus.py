@@ -117,6 +117,19 @@ def test_benchmark_items_are_found_with_other_case_and_punctuation(spark):
         assert [[f.item_id for f in r.f] for r in found.orderBy("doc_id").collect()] == [[0], [1], [2], [3], [], [], [], []]
 
 
+def test_items_are_found_in_scripts_without_spaces(spark):
+    # Questions made up for the test, each with its answer on a line of its own.
+    items = ["世界上最高的山峰是哪一座？它位于什么地方？\n珠穆朗玛峰，位于喜马拉雅山脉。", "日本で一番長い川は何ですか。\n信濃川です。",
+             "แม่น้ำที่ยาวที่สุดในประเทศไทยคือแม่น้ำอะไร\nแม่น้ำชี", "Quelle est la capitale « historique » du pays voisin ?\nC’est la vieille ville."]
+    other = ["今天天气很好，我们一起去公园散步吧。" * 9, "昨日は友達と映画を見に行きました。" * 9, "วันนี้อากาศดีมากเราไปเดินเล่นกัน" * 9,
+             "Le pays voisin est beau, la vieille ville aussi. " * 9]
+    texts = [o + item.replace("\n", "") + o for o, item in zip(other[:3], items)]
+    texts += [other[3] + items[3].replace("«", "").replace("»", "").replace("’", " ") + other[3], *other]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = frame(spark, texts).select("doc_id", items_in(F.col("text"), benchmark).alias("f")).orderBy("doc_id").collect()
+    assert [[f.item_id for f in r.f] for r in found] == [[0], [1], [2], [3], [], [], [], []]
+
+
 def test_languages(spark):
     # Two made-up languages with letters of their own.
     rng = random.Random(9)
