@@ -205,6 +205,24 @@ def test_mix_meets_targets(spark):
     assert mix_sources(frame(spark, texts).limit(0)).isEmpty()
 
 
+def test_mix_takes_documents_as_often_as_expected(spark):
+    lengths = [20, 20, 50, 90, 200, 200, 450, 1000] * 40
+    sources = [f"s{i:03}" for i in range(40)]
+    rows = frame(spark, ["w " * n for _ in sources for n in lengths], [s for s in sources for _ in lengths])
+    mix = mix_sources(rows, weights=(1.0, 3.0)).withColumn("wanted", F.round(F.col("target") / F.col("source_size"), 1))
+    found = mix.groupBy("wanted", "size").agg(F.avg("copies").alias("copies"), F.avg("expected").alias("expected")).collect()
+    worth = {n: 1000 * n // (n + 200) / 1000 for n in lengths}
+    mean_worth = sum(n * worth[n] for n in lengths) / sum(lengths)
+    assert {r.wanted for r in found} == {0.5, 1.5}
+    for r in found:
+        room = min(r.wanted / mean_worth, (3 - r.wanted) / (1 - mean_worth))
+        assert r.expected == pytest.approx(r.wanted + room / 2 * (worth[r["size"]] - mean_worth))
+        assert r.copies == pytest.approx(r.expected, abs=0.08)
+    by_source = mix.withColumn("source", F.floor(F.col("id") / len(lengths))).groupBy("source")
+    taken = by_source.agg(F.sum("copies").alias("copies"), F.sum("expected").alias("expected"))
+    assert taken.where(F.abs(F.col("copies") - F.col("expected")) >= 1.001).isEmpty()  # a fixed number of documents
+
+
 def test_url_rules_match_every_rule_tried(spark):
     rules = [("org", "/", "allow"), ("b.org", "/x/", "block"), ("a.b.org", "/x/y", "allow"), ("com", "/x", "block"), ("org", "/x/y/z", "block")]
     hosts = ["org", "b.org", "a.b.org", "A.B.Org", "ab.org", "c.com", "com.x", ""]
