@@ -179,9 +179,9 @@ def mix_sources(
         docs.select(
             F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.xxhash64(text_col).alias("text_key"),
             F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
-        ).withColumn("worth", F.floor(WORTH_UNITS * size / (size + MIDDLE_LENGTH))),
+        ),
         "mix-sizes",
-    )
+    ).withColumn("worth", F.floor(WORTH_UNITS * size / (size + MIDDLE_LENGTH)))
     totals = sized.groupBy("source").agg(
         F.sum("size").alias("source_size"), F.sum(size * F.col("worth")).alias("source_worth")
     )
