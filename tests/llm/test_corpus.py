@@ -14,6 +14,7 @@ from flowsieve.llm.decontamination import items_in
 from flowsieve.llm.language import Pieces, fit_languages, language_of, text_log_probabilities, vocabulary_path
 from flowsieve.llm.line_chunks import remove_repeated_chunks, without_repeats
 from flowsieve.llm.mixing import mix_sources
+from flowsieve.llm import near_duplicates as near_duplicate_search
 from flowsieve.llm.near_duplicates import near_duplicates
 from flowsieve.llm.url_rules import apply_url_rules
 from flowsieve.llm.vector_search import top_k_inner_product
@@ -36,22 +37,31 @@ def shingles(text):
     return {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
 
 
-def test_near_duplicates_match_all_pairs(spark):
-    rng = random.Random(3)
-    texts = [None, "", " \n", "a b", "A  b", "a b c"]
-    for n in (6, 20, 60, 200):
-        base = words(rng, n)
-        for edits in (0, 0, 1, 2, 3, n // 20, n // 12):
-            copy = list(base)
-            for at in rng.sample(range(n), edits):
-                copy[at] = words(rng, 1)[0]
-            texts.append(" ".join(copy))
+def edited(rng, base, edits):
+    copy = list(base)
+    for at in rng.sample(range(len(base)), edits):
+        copy[at] = words(rng, 1)[0]
+    return " ".join(copy)
+
+
+def linked_sets(texts):
+    """Each text's shingles, and the first text that it is linked with, from all pairs."""
     sets = [shingles(t) for t in texts]
     parent = list(range(len(texts)))
     for i, j in itertools.combinations(range(len(texts)), 2):
         if sets[i] and 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]):
             low, high = sorted((parent[i], parent[j]))
             parent = [low if p == high else p for p in parent]
+    return sets, parent
+
+
+def test_near_duplicates_match_all_pairs(spark):
+    rng = random.Random(3)
+    texts = [None, "", " \n", "a b", "A  b", "a b c"]
+    for n in (6, 20, 60, 200):
+        base = words(rng, n)
+        texts += [edited(rng, base, edits) for edits in (0, 0, 1, 2, 3, n // 20, n // 12)]
+    sets, parent = linked_sets(texts)
     found = near_duplicates(frame(spark, texts).withColumn("set_id", F.lit("clash")))
     rows = {r.doc_id: r for r in found.collect()}
     assert [(rows[i].n_shingles, rows[i].component_id) for i in range(len(texts))] == [(len(s), p) for s, p in zip(sets, parent)]
@@ -59,6 +69,24 @@ def test_near_duplicates_match_all_pairs(spark):
     assert near_duplicates(frame(spark, texts).limit(0)).isEmpty()
 
 
+def test_copies_of_a_popular_text_do_not_all_meet(spark, monkeypatch):
+    rng = random.Random(4)
+    base = words(rng, 200)
+    other = base[:120] + words(rng, 70)
+    texts = [edited(rng, base, rng.randint(0, 14)) for _ in range(200)] + [edited(rng, other, rng.randint(0, 9)) for _ in range(20)]
+    compared, links = spark.sparkContext.accumulator(0), near_duplicate_search._links
+
+    def counted(block):
+        compared.add(len(block))
+        return links(block)
+
+    monkeypatch.setattr(near_duplicate_search, "BLOCK_DOCUMENTS", 8)
+    monkeypatch.setattr(near_duplicate_search, "_links", counted)
+    found = dict(near_duplicates(frame(spark, texts)).select("doc_id", "component_id").collect())
+    assert [found[i] for i in range(len(texts))] == linked_sets(texts)[1]
+    assert 0 < compared.value < 10 * len(texts)
+
+
 def test_components_of_chains(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 99), (7, 7)]
     found = dict(components(spark.createDataFrame(edges, "a long, b long")).collect())
