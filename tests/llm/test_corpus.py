@@ -87,6 +87,21 @@ def test_copies_of_a_popular_text_do_not_all_meet(spark, monkeypatch):
     assert 0 < compared.value < 10 * len(texts)
 
 
+def test_texts_stay_in_place_when_near_duplicates_go(spark, capsys):
+    text = " ".join(words(random.Random(6), 30))
+    docs = frame(spark, [text, text.upper(), "another text", None, ""])
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "20000")
+    try:
+        left = corpus_pipeline.one_of_near_duplicates(spark, docs, "")
+        left.explain()
+    finally:
+        spark.conf.set(limit, before)
+    assert "SortMergeJoin" not in capsys.readouterr().out
+    assert sorted(r.doc_id for r in left.collect()) == [0, 2, 3, 4]
+
+
 def test_components_of_chains(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 99), (7, 7)]
     found = dict(components(spark.createDataFrame(edges, "a long, b long")).collect())
