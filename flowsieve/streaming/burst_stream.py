@@ -12,8 +12,10 @@ Two stateful steps follow one another in one streaming query:
 * ``ArrivalClock`` passes over the rows of a batch in order and gives them the
   clock.  The clock is one sequence for all edges, so one task does this; it
   sees four columns of one batch and keeps a single number;
-* ``EdgeScores`` keeps each edge's counters in Spark's state store, of which a
-  batch reads and writes the edges that occur in it, however many there are.
+* ``EdgeScores`` keeps each edge's counters in Spark's state store.  Edges are
+  dealt to ``EDGE_GROUPS`` groups by hash, and a group's edges are scored and
+  stored together: most edges have few flows in a batch, and a call of the
+  processor costs far more than they do.
 
 State and stream position are checkpointed together and the file sink lists
 only finished batches, so a restart neither rescores nor double counts.
@@ -21,12 +23,13 @@ only finished batches, so a restart neither rescores nor double counts.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
 
@@ -36,6 +39,8 @@ OUTPUT = "row_no long, tick long, raw_score double"
 CLOCKED = "row_no long, src string, dst string, clock long, run long"
 #: Stateful streams keep the number of state partitions that they began with.
 STATE_PARTITIONS = 16
+#: Groups of edges; a stream keeps this number as well.
+EDGE_GROUPS = 128
 
 
 class ArrivalClock(StatefulProcessor):
@@ -66,37 +71,73 @@ def chi_square(a: np.ndarray, s: np.ndarray, t: np.ndarray) -> np.ndarray:
     return np.where(t == 1, 0.0, excess * excess / (s * np.maximum(t - 1.0, 1.0)))
 
 
+class Columns:
+    """Columns of values of a group, kept in the state store as JSON: a state has no arrays."""
+
+    def __init__(self, handle, name: str, width: int):
+        self.state, self.width = handle.getValueState(name, "columns string"), width
+
+    def get(self) -> list[list]:
+        return json.loads(self.state.get()[0]) if self.state.exists() else [[] for _ in range(self.width)]
+
+    def update(self, columns: list[list]) -> None:
+        self.state.update((json.dumps(columns),))
+
+
 class EdgeCounters:
-    """An edge's last clock tick and its counters a, s and t, kept in the state store."""
+    """For each edge of a group its last clock tick and its counters a, s and t, kept in the state store.
 
-    SCHEMA = "clock long, a long, s long, t long"
+    Edges are numbered in order of appearance and keep their number.
+    """
 
     def __init__(self, handle):
-        self.state = handle.getValueState("counters", self.SCHEMA)
-
-    def score(self, rows: pd.DataFrame) -> np.ndarray:
-        """Scores the edge's rows of one batch, sorted by position; all rows of a run take its last score."""
-        last, a, s, t = self.state.get() if self.state.exists() else (0, 0, 0, 0)
-        clock, run = rows["clock"].to_numpy(), rows["run"].to_numpy()
-        opens = np.diff(clock, prepend=last) != 0
-        place = np.arange(1, len(clock) + 1)
-        # Rows before the first new tick go on counting in the edge's last one.
-        counts = place - np.maximum.accumulate(np.where(opens, place - 1, -a))
-        totals, ticks = s + place, t + np.cumsum(opens)
-        self.state.update(tuple(int(x[-1]) for x in (clock, counts, totals, ticks)))
-        scores = chi_square(counts, totals, ticks)
-        return scores[np.searchsorted(run, run, side="right") - 1]
+        self.known = Columns(handle, "counters", 6)
+
+    def score(self, rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        """Edge numbers and scores of the group's rows of one batch, sorted by position.
+
+        All rows of an edge in a run take the last one's score.
+        """
+        src, dst, *known = self.known.get()
+        edges = pd.DataFrame({"src": [*src, *rows["src"]], "dst": [*dst, *rows["dst"]]}, dtype=object)
+        numbers = edges.groupby(["src", "dst"], sort=False, dropna=False).ngroup().to_numpy()
+        edge, n_edges = numbers[len(src):], int(numbers.max()) + 1
+        counters = np.zeros((4, n_edges), dtype=np.int64)
+        counters[:, :len(src)] = known
+
+        order = np.argsort(edge, kind="stable")
+        of, clock, run = edge[order], rows["clock"].to_numpy()[order], rows["run"].to_numpy()[order]
+        last, a, s, t = counters[:, of]
+        place = np.arange(len(of))
+        begins = np.diff(of, prepend=-1) != 0
+        begin = np.maximum.accumulate(np.where(begins, place, 0))
+        opens = clock != np.where(begins, last, np.roll(clock, 1))
+        # Rows before an edge's first new tick go on counting in its last one.
+        since = np.maximum.accumulate(np.where(begins | opens, place, 0))
+        counts = place - since + 1 + np.where(opens[since], 0, a)
+        opened = np.cumsum(opens)
+        totals, ticks = s + place - begin + 1, t + opened - (opened - opens)[begin]
+        ends = np.flatnonzero(np.append(begins[1:], True))
+        counters[:, of[ends]] = [x[ends] for x in (clock, counts, totals, ticks)]
+        named = edges.iloc[np.unique(numbers, return_index=True)[1]]
+        self.known.update([named["src"].tolist(), named["dst"].tolist(), *counters.tolist()])
+
+        run_ends = np.flatnonzero(np.append(begins[1:] | (np.diff(run) != 0), True))
+        scores = np.empty(len(of))
+        scores[order] = chi_square(counts, totals, ticks)[run_ends[np.searchsorted(run_ends, place)]]
+        return edge, scores
 
 
 class EdgeScores(StatefulProcessor):
-    """Burst scores of the rows of one edge."""
+    """Burst scores of the rows of a group of edges."""
 
     def init(self, handle) -> None:
         self.counters = EdgeCounters(handle)
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timer_values) -> Iterator[pd.DataFrame]:
         batch = pd.concat(list(rows)).sort_values("row_no")
-        yield pd.DataFrame({"row_no": batch["row_no"], "tick": batch["clock"], "raw_score": self.counters.score(batch)})
+        _, scores = self.counters.score(batch)
+        yield pd.DataFrame({"row_no": batch["row_no"], "tick": batch["clock"], "raw_score": scores})
 
     def close(self) -> None:
         pass
@@ -114,6 +155,11 @@ def with_clock(stream: DataFrame, chunk_rows: int) -> DataFrame:
     return rows.groupBy("all").transformWithStateInPandas(ArrivalClock(chunk_rows), CLOCKED, "append", "none")
 
 
+def by_edge_group(clocked: DataFrame) -> GroupedData:
+    """Rows with ``src`` and ``dst``, grouped so that all rows of an edge are together."""
+    return clocked.withColumn("group", F.pmod(F.xxhash64("src", "dst"), F.lit(EDGE_GROUPS))).groupBy("group")
+
+
 @contextmanager
 def _settings(spark: SparkSession, **values: str):
     before = {key: spark.conf.get(key, None) for key in values}
@@ -146,7 +192,7 @@ def start_burst_stream(spark: SparkSession, source_dir: str, schema: str, work_d
     Started again with the same ``work_dir``, the stream goes on where it stopped.
     """
     clocked = with_clock(flow_stream(spark, source_dir, schema, files_per_trigger), chunk_rows)
-    scored = clocked.groupBy("src", "dst").transformWithStateInPandas(EdgeScores(), OUTPUT, "append", "none")
+    scored = by_edge_group(clocked).transformWithStateInPandas(EdgeScores(), OUTPUT, "append", "none")
     return start_stateful(scored, work_dir, available_now)
 
 

@@ -1,7 +1,7 @@
 """Burst incidents of netflow as it arrives.
 
 A flow alerts if few scores of the baseline are as high as its burst score.
-An edge's alerts in consecutive ticks are one incident, kept open in the edge's
+An edge's alerts in consecutive ticks are one incident, kept open in the
 streaming state until a tick passes without an alert.  Whenever a batch changes
 an incident, the stream writes it out as it then stands; the last version of
 each is the result, so incidents still open are reported as well.
@@ -22,7 +22,7 @@ from flowsieve.operators.arrival import CHUNK_ROWS
 from flowsieve.operators.calibration import calibrate
 from flowsieve.operators.ordering import running_totals
 from flowsieve.plans.detectors import baseline_burst_reference
-from flowsieve.streaming.burst_stream import EdgeCounters, flow_stream, start_stateful, with_clock
+from flowsieve.streaming.burst_stream import Columns, EdgeCounters, by_edge_group, flow_stream, start_stateful, with_clock
 from flowsieve.workspace import exists, publish
 
 CHANGED = "src string, dst string, first_tick long, last_tick long, alerts long, peak double"
@@ -44,31 +44,36 @@ def alerts_above(reference: DataFrame, max_p: float) -> float:
 
 
 class EdgeIncidents(StatefulProcessor):
-    """The incidents of one edge that a batch opens or prolongs."""
+    """The incidents that a batch opens or prolongs in a group of edges."""
 
     def __init__(self, above: float):
         self.above = above
 
     def init(self, handle) -> None:
         self.counters = EdgeCounters(handle)
-        self.open = handle.getValueState("incident", "first_tick long, last_tick long, alerts long, peak double")
+        self.open = Columns(handle, "incidents", 5)
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timer_values) -> Iterator[pd.DataFrame]:
         batch = pd.concat(list(rows)).sort_values("row_no")
-        scores, ticks = self.counters.score(batch), batch["clock"].to_numpy()
+        edge, scores = self.counters.score(batch)
         alerting = scores > self.above
         if not alerting.any():
             return
-        scores, ticks = scores[alerting], ticks[alerting]
-        found = pd.DataFrame({"first_tick": ticks, "last_tick": ticks, "alerts": 1, "peak": scores})
-        if self.open.exists():
-            found = pd.concat([pd.DataFrame([self.open.get()], columns=found.columns), found])
-        # Ticks never fall, so a step of more than one begins the next incident.
-        number = np.cumsum(found["first_tick"].to_numpy() - found["last_tick"].shift(fill_value=0).to_numpy() > 1)
-        merged = found.groupby(number).agg({"first_tick": "min", "last_tick": "max", "alerts": "sum", "peak": "max"})
-        first, last, alerts, peak = merged.iloc[-1]
-        self.open.update((int(first), int(last), int(alerts), float(peak)))
-        yield merged.assign(src=key[0], dst=key[1])[["src", "dst", "first_tick", "last_tick", "alerts", "peak"]]
+        batch, ticks = batch[alerting], batch["clock"].to_numpy()[alerting]
+        found = pd.DataFrame({"edge": edge[alerting], "first_tick": ticks, "last_tick": ticks, "alerts": 1, "peak": scores[alerting]})
+        names = batch[["src", "dst"]].set_axis(found["edge"]).groupby(level=0).head(1)
+        known = pd.DataFrame(dict(zip(found.columns, self.open.get()))).astype(found.dtypes)
+        met = known["edge"].isin(found["edge"])
+        known, found = known[~met], pd.concat([known[met], found])
+        # An edge's ticks never fall, so a step of more than one begins its next incident.
+        found = found.sort_values("edge", kind="stable")
+        begins = (found["edge"] != found["edge"].shift()) | (found["first_tick"] - found["last_tick"].shift() > 1)
+        merged = found.groupby(begins.cumsum().to_numpy()).agg(
+            {"edge": "first", "first_tick": "min", "last_tick": "max", "alerts": "sum", "peak": "max"}
+        )
+        still = pd.concat([known, merged.drop_duplicates("edge", keep="last")])
+        self.open.update([still[name].tolist() for name in found.columns])
+        yield merged.join(names, on="edge")[["src", "dst", "first_tick", "last_tick", "alerts", "peak"]]
 
     def close(self) -> None:
         pass
@@ -88,7 +93,7 @@ def start_incident_stream(spark: SparkSession, data_dir: str, source_dir: str, s
         publish(reference.groupBy("raw_score").agg(F.sum("a").alias("a")), f"{work_dir}/reference")
     above = alerts_above(spark.read.parquet(f"{work_dir}/reference"), max_p)
     clocked = with_clock(flow_stream(spark, source_dir, schema, files_per_trigger), chunk_rows)
-    found = clocked.groupBy("src", "dst").transformWithStateInPandas(EdgeIncidents(above), CHANGED, "append", "none")
+    found = by_edge_group(clocked).transformWithStateInPandas(EdgeIncidents(above), CHANGED, "append", "none")
     return start_stateful(found, work_dir, available_now)
 
 

@@ -5,12 +5,13 @@ import os
 import random
 import tempfile
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from flowsieve.operators.arrival import burst_scores_arrival
 from flowsieve.plans.detectors import baseline_burst_reference
-from flowsieve.streaming.burst_stream import start_burst_stream, stream_output
+from flowsieve.streaming.burst_stream import EdgeScores, start_burst_stream, stream_output
 from flowsieve.streaming.incidents import alerts_above, incidents, start_incident_stream
 
 SCHEMA = "row_no long, source_ip string, destination_ip string, timestamp long"
@@ -67,6 +68,43 @@ def test_stream_equals_chunked_arrival_and_survives_restart(spark, tmp_path):
         assert got[k][0] == tick and abs(got[k][1] - score) < 1e-9
 
 
+class _Store:
+    """A state store in memory, which counts how often it is read or written."""
+
+    def __init__(self):
+        self.values, self.calls = {}, 0
+
+    def getValueState(self, name, schema):
+        store = self
+
+        class Value:
+            def exists(self):
+                store.calls += 1
+                return name in store.values
+
+            def get(self):
+                store.calls += 1
+                return store.values[name]
+
+            def update(self, value):
+                store.calls += 1
+                store.values[name] = value
+
+        return Value()
+
+
+def test_edges_of_a_group_share_their_reads_and_writes():
+    scores, store = EdgeScores(), _Store()
+    scores.init(store)
+    rows = lambda first, clock: pd.DataFrame({
+        "row_no": range(first, first + 300), "src": [f"10.0.0.{i % 150}" for i in range(300)], "dst": "10.0.1.1", "clock": clock, "run": 1,
+    })
+    out = [next(scores.handleInputRows((0,), iter([rows(first, clock)]), None)) for first, clock in ((0, 1), (300, 1), (600, 2))]
+    assert store.calls <= 9
+    # Four flows in the first tick, then two in the second: a = 2, s = 6, t = 2.
+    assert [set(part["raw_score"]) for part in out] == [{0.0}, {0.0}, {((2 - 6 / 2) * 2) ** 2 / 6}]
+
+
 def _incidents(scored, reference, max_p):
     """Incidents from scored rows (src, dst, tick, score), row by row."""
     n = sum(a for _, a in reference)
