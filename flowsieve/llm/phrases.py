@@ -4,27 +4,38 @@ Texts are mined in shards.  A phrase with ``min_count`` occurrences in all texts
 has more than a proportional allowance of them in some shard, so phrases within
 the allowance of every shard need not be counted.  Of the rest, those that could
 still reach ``min_count`` if they used up the allowance of all other shards are
-the candidates; a second pass over all texts counts them exactly.  Within a
+the candidates; a last pass over all texts counts them exactly.  Within a
 shard phrases grow word by word: both parts of a longer phrase must have been
 kept.
+
+Every shard sends the frequent phrases again, so a task takes enough text to fill
+its shards.  With very many shards their allowance is 0, and most phrases of a
+shard are rare in all texts.  Words and pairs are then mined in a pass of their
+own, and longer phrases only where every pair in them is a candidate.
 """
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from itertools import count
 
 import numpy as np
 import pandas as pd
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowsieve.llm.tables import read, stored
 
 LONGEST = 5
+#: Lengths of phrases that are mined in each pass over the texts, with few and with many shards.
+ONE_PASS, TWO_PASSES = [range(1, LONGEST + 1)], [range(1, 3), range(3, LONGEST + 1)]
 #: Words that a shard holds, and bytes of text that are cut into words at once.
-SHARD_WORDS, SLICE_BYTES = 4_000_000, 1 << 20
+SHARD_WORDS, SLICE_BYTES = 2_000_000, 1 << 20
+#: Bytes of text that a task takes at most, if the texts come in small enough parts.
+TASK_BYTES = 64 << 20
 #: Candidates are kept as one bit each, chosen by hash, in a table of 32 MB.
 SLOT_BITS, SLOTS_A_ROW = 28, 18
 MULTIPLIER, MIXER = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
@@ -60,17 +71,19 @@ class Shard:
             self.n_words += len(numbers) - int((numbers == self.end).sum())
             self.numbers += [numbers, np.array([self.end], dtype=np.int32)]
 
-    def phrases(self, wanted: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    def phrases(
+        self, wanted: Callable[[int, np.ndarray, np.ndarray], np.ndarray], longest: int = LONGEST
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """By number of words n: n, and the first place, count and slot of every phrase that is wanted.
 
-        ``wanted`` takes counts and slots.  Phrases that hold an unwanted one are left out.
+        ``wanted`` takes n, counts and slots.  Phrases that hold an unwanted one are left out.
         """
         words = np.concatenate(self.numbers)
         self.numbers = [words]
         keys = pd.util.hash_array(np.array([*self.number_of, self.lang.encode()], dtype=object), categorize=False)
         codes = words
         places = np.flatnonzero(words != self.end)
-        for n in range(1, LONGEST + 1):
+        for n in range(1, longest + 1):
             same, found = pd.factorize(codes[places])
             counts, first = np.bincount(same, minlength=len(found)), np.zeros(len(found), dtype=np.int64)
             first[same[::-1]] = places[::-1]
@@ -78,8 +91,10 @@ class Shard:
             for i in range(n):
                 hashes = hashes * MULTIPLIER + keys[words[first + i]]
             slots = ((hashes ^ (hashes >> np.uint64(32))) * MIXER) >> np.uint64(64 - SLOT_BITS)
-            kept = wanted(counts, slots)
+            kept = wanted(n, counts, slots)
             yield n, first[kept], counts[kept], slots[kept]
+            if n == longest:
+                return
             # A phrase of n + 1 words is two phrases of n words, one place apart.
             number = np.full(len(words) + 1, -1, dtype=np.int32)
             number[places] = np.where(kept, np.cumsum(kept) - 1, -1)[same]
@@ -104,18 +119,36 @@ def _shards(batches: Iterator[pd.DataFrame]) -> Iterator[Shard]:
         yield shards.popitem()[1]
 
 
-def _candidates(texts: DataFrame, min_count: int) -> np.ndarray:
+def _in_table(table: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    return (table[slots >> np.uint64(3)] >> (np.uint64(7) - (slots & np.uint64(7))).astype(np.uint8)) & 1 == 1
+
+
+def _candidates(texts: DataFrame, sizes: dict[str, int], min_count: int, passes: list[range]) -> Broadcast:
     """One bit for each slot that holds a phrase which may have ``min_count`` occurrences."""
-    sizes = texts.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("size")).collect()  # one row per language
-    number_of = {row.lang: (i, max(1, row["size"])) for i, row in enumerate(sizes)}
+    context = texts.sparkSession.sparkContext
+    number_of = {lang: (i, max(1, size)) for i, (lang, size) in enumerate(sizes.items())}
+    table = np.zeros(1 << (SLOT_BITS - 3), dtype=np.uint8)
+    shorter = context.broadcast(table)
+    for lengths in passes:
+        table = table | _mined(texts, number_of, min_count, lengths, shorter)
+        shorter.unpersist()
+        shorter = context.broadcast(table)
+    return shorter
+
+
+def _mined(texts: DataFrame, number_of: dict[str, tuple[int, int]], min_count: int, lengths: range, shorter: Broadcast) -> np.ndarray:
+    """The candidates of some lengths, given those of all shorter ones."""
 
     def mine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for shard in _shards(batches):
             lang, size = number_of[shard.lang]
             allowance = max(0, -(-min_count * shard.size // size) - 1)
+            wanted = lambda n, counts, slots: counts > allowance if n in lengths else _in_table(shorter.value, slots)
             yield pd.DataFrame({"lang": [lang], "slot": [-1], "more": [allowance]})
-            for _, _, counts, slots in shard.phrases(lambda counts, _: counts > allowance):
-                yield pd.DataFrame({"lang": lang, "slot": slots.astype(np.int64), "more": counts - allowance})
+            for n, _, counts, slots in shard.phrases(wanted, lengths[-1]):
+                if n in lengths:
+                    yield pd.DataFrame({"lang": lang, "slot": slots.astype(np.int64), "more": counts - allowance})
+            del shard  # before the next one fills up
 
     mined = texts.mapInPandas(mine, "lang int, slot int, more long")
     sums = stored(mined.groupBy("lang", "slot").agg(F.sum("more").alias("more")), "phrase-candidates")
@@ -140,16 +173,21 @@ def frequent_phrases(docs: DataFrame, min_count: int, text_col: str = "text", la
     Counts are exact and overlap.  The phrase "" of 0 words counts all words of the language.
     """
     texts = docs.select(F.coalesce(lang_col, F.lit("und")).alias("lang"), F.coalesce(text_col, F.lit("")).alias("text"))
-    candidates = docs.sparkSession.sparkContext.broadcast(_candidates(texts, min_count))
+    by_lang = texts.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("size"))
+    sizes = {row.lang: row["size"] for row in by_lang.collect()}  # one row per language
+    at_once = docs.sparkSession.sparkContext.defaultParallelism
+    tasks = at_once * max(1, math.ceil(sum(sizes.values()) / (at_once * TASK_BYTES)))
+    texts = texts.coalesce(tasks)
+    candidates = _candidates(texts, sizes, min_count, ONE_PASS if 4 * tasks < min_count else TWO_PASSES)
 
     def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = candidates.value
-        is_candidate = lambda _, slots: (table[slots >> np.uint64(3)] >> (np.uint64(7) - (slots & np.uint64(7))).astype(np.uint8)) & 1 == 1
+        is_candidate = lambda n, counts, slots: _in_table(candidates.value, slots)
         for shard in _shards(batches):
             yield pd.DataFrame({"lang": [shard.lang], "phrase": [""], "n_words": [0], "count": [shard.n_words]})
             for n, first, counts, _ in shard.phrases(is_candidate):
                 names = pd.Series(shard.named(n, first), dtype=object)
                 yield pd.DataFrame({"lang": shard.lang, "phrase": names, "n_words": n, "count": counts})
+            del shard, names  # before the next one fills up
 
     found = texts.mapInPandas(tally, "lang string, phrase string, n_words int, count long")
     totals = found.groupBy("lang", "phrase", "n_words").agg(F.sum("count").alias("count"))
